@@ -15,13 +15,15 @@ def metric_window() -> Window:
     return Window.partitionBy(*METRIC_KEYS)
 
 
-def select_targets(clean: DataFrame) -> DataFrame:
+def select_targets(clean: DataFrame, carry: list[str] | None = None) -> DataFrame:
     """Unpivot clean series into the metrics to forecast.
 
     Targets are latency, packet loss, jitter and the series' own speed metric
     (its direction), each where the column has values. Clean series are gap
-    filled, so a target's value is never null.
+    filled, so a target's value is never null. ``carry`` names extra wide
+    columns to keep on every target row.
     """
+    carry = list(carry or [])
     speed = F.when(F.col("direction") == "upload", F.col("upload")).otherwise(F.col("download"))
     pairs = F.array(
         F.struct(F.lit("latency").alias("metric"), F.col("latency").alias("value")),
@@ -30,9 +32,9 @@ def select_targets(clean: DataFrame) -> DataFrame:
         F.struct(F.col("direction").alias("metric"), speed.alias("value")),
     )
     return (
-        clean.select(*SERIES, "pos", "ts", "hour", F.inline(pairs))
+        clean.select(*SERIES, "pos", "ts", "hour", *carry, F.inline(pairs))
         .where(F.col("value").isNotNull())
-        .select(*TARGET_COLUMNS, "hour")
+        .select(*TARGET_COLUMNS, "hour", *carry)
     )
 
 

@@ -54,6 +54,16 @@ def grid(
     )
 
 
+def grid_from_clean(
+    clean: DataFrame, days: int | Column = 2, hours: Sequence[int] | Column = SLOT_HOURS
+) -> DataFrame:
+    """The future grid after each series' last row of ``clean``."""
+    anchors = targets.last_observation(clean)
+    return features.future_grid(anchors, days, hours).select(
+        "site_code", "probe_code", "direction", "step", "ts"
+    )
+
+
 def naive_future(spark: SparkSession, base: str) -> DataFrame:
     """Seasonal-naive future forecast of treated values, bounded by history (``bounded``)."""
     fut = baseline.future_naive(treated(spark, base), grid(spark, base))
