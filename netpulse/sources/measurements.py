@@ -60,20 +60,22 @@ def file_catalog(files: DataFrame) -> DataFrame:
     )
 
 
-def read_delimited(readings: DataFrame, files: DataFrame) -> DataFrame:
+def read_delimited(readings: DataFrame, files: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Split each landed text line on ';' and name its fields by its own file's header.
 
     Header names are trimmed and compared case-insensitively. The speed field is
     whichever of upload and download the header names; it also sets
     ``direction``. Fields keep their exact text; an empty field is null.
+    ``keep`` names further readings columns to pass through.
     """
+    keep = list(keep or [])
     headers = files.select(
         "file_id",
         F.transform(F.split(F.col("header_line"), ";", -1), lambda h: F.lower(F.trim(h))).alias(
             "names"
         ),
     )
-    lines = readings.select("file_id", "source_row", "raw_line").join(headers, "file_id", "left")
+    lines = readings.select("file_id", "source_row", "raw_line", *keep).join(headers, "file_id", "left")
     fields = F.split(F.col("raw_line"), ";", -1)
     names = F.col("names")
 
@@ -92,6 +94,7 @@ def read_delimited(readings: DataFrame, files: DataFrame) -> DataFrame:
         field("jam").alias("jam"),
         field(direction).alias("speed"),
         *[field(n).alias(n) for n in ["latency", "packet_loss", "jitter", "sit_person"]],
+        *keep,
     )
 
 
