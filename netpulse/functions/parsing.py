@@ -20,9 +20,12 @@ _ISO = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}(:[0-9]{2})?$"
 _PLAIN_NUMBER = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
 
 
+_WHITE = " \t\r\n\f\u000b"
+
+
 def strip(c: Column) -> Column:
-    """Trim leading and trailing white space."""
-    return F.regexp_replace(c, r"^\s+|\s+$", "")
+    """Trim leading and trailing white space (no regular expression involved)."""
+    return F.btrim(c, F.lit(_WHITE))
 
 
 def _int(c: Column) -> Column:
@@ -46,7 +49,7 @@ def with_event_time(df: DataFrame, date_col: str, time_col: str, out: str = "ts"
     """
     d, t = "_et_d", "_et_t"
     staged = df.withColumn(d, strip(F.col(date_col))).withColumn(t, strip(F.col(time_col)))
-    tparts = F.split(F.col(t), "[.:]")
+    tparts = F.split(F.translate(F.col(t), ":", "."), r"\.")
     staged = staged.withColumn(
         "_et_hm",
         F.when(

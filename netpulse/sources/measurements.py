@@ -69,30 +69,31 @@ def read_delimited(readings: DataFrame, files: DataFrame, keep: list[str] | None
     ``keep`` names further readings columns to pass through.
     """
     keep = list(keep or [])
-    headers = files.select(
+    names = F.transform(F.split(F.col("header_line"), ";", -1), lambda h: F.lower(F.trim(h)))
+    direction = _direction(
+        F.array_contains(F.col("_names"), "upload"), F.array_contains(F.col("_names"), "download")
+    )
+    # Per file: the direction and the 0-based position of each named field.
+    headers = files.select("file_id", names.alias("_names")).select(
         "file_id",
-        F.transform(F.split(F.col("header_line"), ";", -1), lambda h: F.lower(F.trim(h))).alias(
-            "names"
-        ),
+        direction.alias("direction"),
+        *[(F.array_position("_names", n) - 1).cast("int").alias(f"_at_{n}") for n in _NAMED],
+        (F.array_position("_names", direction) - 1).cast("int").alias("_at_speed"),
     )
-    lines = readings.select("file_id", "source_row", "raw_line", *keep).join(headers, "file_id", "left")
-    fields = F.split(F.col("raw_line"), ";", -1)
-    names = F.col("names")
+    lines = readings.select(
+        "file_id", "source_row", F.split(F.col("raw_line"), ";", -1).alias("_fields"), *keep
+    ).join(headers, "file_id", "left")
 
-    def field(name: str | Column) -> Column:
-        pos = F.array_position(names, name)
-        return _blank_to_null(F.when(pos > 0, F.try_element_at(fields, pos.cast("int"))))
+    def field(name: str) -> Column:
+        return _blank_to_null(F.get(F.col("_fields"), F.col(f"_at_{name}")))
 
-    direction = _direction(
-        F.array_contains(names, "upload"), F.array_contains(names, "download")
-    )
     return lines.select(
         "file_id",
         "source_row",
-        direction.alias("direction"),
+        "direction",
         field("tanggal").alias("tanggal"),
         field("jam").alias("jam"),
-        field(direction).alias("speed"),
+        field("speed").alias("speed"),
         *[field(n).alias(n) for n in ["latency", "packet_loss", "jitter", "sit_person"]],
         *keep,
     )
