@@ -24,13 +24,13 @@ text_lines AS (
 ),
 read_delimited AS (
     SELECT file_id, source_row, direction,
-           nullif(CASE WHEN list_position(names, 'tanggal') > 0 THEN fields[list_position(names, 'tanggal')] END, '') AS tanggal,
-           nullif(CASE WHEN list_position(names, 'jam') > 0 THEN fields[list_position(names, 'jam')] END, '') AS jam,
-           nullif(CASE WHEN list_position(names, direction) > 0 THEN fields[list_position(names, direction)] END, '') AS speed,
-           nullif(CASE WHEN list_position(names, 'latency') > 0 THEN fields[list_position(names, 'latency')] END, '') AS latency,
-           nullif(CASE WHEN list_position(names, 'packet_loss') > 0 THEN fields[list_position(names, 'packet_loss')] END, '') AS packet_loss,
-           nullif(CASE WHEN list_position(names, 'jitter') > 0 THEN fields[list_position(names, 'jitter')] END, '') AS jitter,
-           nullif(CASE WHEN list_position(names, 'sit_person') > 0 THEN fields[list_position(names, 'sit_person')] END, '') AS sit_person
+           nullif(CASE WHEN list_position(names, 'tanggal') > 0 AND list_position(names, 'tanggal') = len(names) THEN array_to_string(fields[list_position(names, 'tanggal'):], ';') WHEN list_position(names, 'tanggal') > 0 THEN fields[list_position(names, 'tanggal')] END, '') AS tanggal,
+           nullif(CASE WHEN list_position(names, 'jam') > 0 AND list_position(names, 'jam') = len(names) THEN array_to_string(fields[list_position(names, 'jam'):], ';') WHEN list_position(names, 'jam') > 0 THEN fields[list_position(names, 'jam')] END, '') AS jam,
+           nullif(CASE WHEN list_position(names, direction) > 0 AND list_position(names, direction) = len(names) THEN array_to_string(fields[list_position(names, direction):], ';') WHEN list_position(names, direction) > 0 THEN fields[list_position(names, direction)] END, '') AS speed,
+           nullif(CASE WHEN list_position(names, 'latency') > 0 AND list_position(names, 'latency') = len(names) THEN array_to_string(fields[list_position(names, 'latency'):], ';') WHEN list_position(names, 'latency') > 0 THEN fields[list_position(names, 'latency')] END, '') AS latency,
+           nullif(CASE WHEN list_position(names, 'packet_loss') > 0 AND list_position(names, 'packet_loss') = len(names) THEN array_to_string(fields[list_position(names, 'packet_loss'):], ';') WHEN list_position(names, 'packet_loss') > 0 THEN fields[list_position(names, 'packet_loss')] END, '') AS packet_loss,
+           nullif(CASE WHEN list_position(names, 'jitter') > 0 AND list_position(names, 'jitter') = len(names) THEN array_to_string(fields[list_position(names, 'jitter'):], ';') WHEN list_position(names, 'jitter') > 0 THEN fields[list_position(names, 'jitter')] END, '') AS jitter,
+           nullif(CASE WHEN list_position(names, 'sit_person') > 0 AND list_position(names, 'sit_person') = len(names) THEN array_to_string(fields[list_position(names, 'sit_person'):], ';') WHEN list_position(names, 'sit_person') > 0 THEN fields[list_position(names, 'sit_person')] END, '') AS sit_person
     FROM text_lines
 ),
 sheet AS (

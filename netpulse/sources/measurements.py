@@ -63,7 +63,8 @@ def file_catalog(files: DataFrame) -> DataFrame:
 def read_delimited(readings: DataFrame, files: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Split each landed text line on ';' and name its fields by its own file's header.
 
-    Header names are trimmed and compared case-insensitively. The speed field is
+    Header names are trimmed and compared case-insensitively; a line with more
+    fields than its header keeps the surplus in the last field. The speed field is
     whichever of upload and download the header names; it also sets
     ``direction``. Fields keep their exact text; an empty field is null.
     ``keep`` names further readings columns to pass through.
@@ -73,10 +74,12 @@ def read_delimited(readings: DataFrame, files: DataFrame, keep: list[str] | None
     direction = _direction(
         F.array_contains(F.col("_names"), "upload"), F.array_contains(F.col("_names"), "download")
     )
-    # Per file: the direction and the 0-based position of each named field.
+    # Per file: the direction, the number of header fields and the 0-based
+    # position of each named field.
     headers = files.select("file_id", names.alias("_names")).select(
         "file_id",
         direction.alias("direction"),
+        F.size("_names").alias("_width"),
         *[(F.array_position("_names", n) - 1).cast("int").alias(f"_at_{n}") for n in _NAMED],
         (F.array_position("_names", direction) - 1).cast("int").alias("_at_speed"),
     )
@@ -85,7 +88,12 @@ def read_delimited(readings: DataFrame, files: DataFrame, keep: list[str] | None
     ).join(headers, "file_id", "left")
 
     def field(name: str) -> Column:
-        return _blank_to_null(F.get(F.col("_fields"), F.col(f"_at_{name}")))
+        # The last header field takes the rest of the line, so free text holding
+        # ';' stays whole in the last column.
+        at = F.col(f"_at_{name}")
+        rest = F.array_join(F.slice("_fields", at + 1, F.greatest(F.size("_fields") - at, F.lit(1))), ";")
+        value = F.when((at >= 0) & (at == F.col("_width") - 1), rest).otherwise(F.get(F.col("_fields"), at))
+        return _blank_to_null(value)
 
     return lines.select(
         "file_id",
