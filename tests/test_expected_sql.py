@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 
 from netpulse.plans import measurement_jobs as jobs
-from netpulse.plans import reference_sql
+from netpulse.plans import expected_sql
 
 KEYS = {
     "read_delimited": ["file_id", "source_row"],
@@ -56,10 +56,10 @@ def _norm(df, cols, keys):
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", sorted(KEYS))
-def test_job_matches_reference_sql(spark, data_dir, name, scale):
+def test_job_matches_expected_sql(spark, data_dir, name, scale):
     base = os.path.join(data_dir, scale)
     got = getattr(jobs, name)(spark, base).toPandas()
-    want = _duck(base, reference_sql.BY_QUERY[name])
+    want = _duck(base, expected_sql.BY_QUERY[name])
     assert len(got) == len(want)
     cols = [c for c in got.columns]
     assert set(cols) <= set(want.columns)
