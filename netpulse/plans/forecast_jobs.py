@@ -28,6 +28,21 @@ class SearchResult:
     out: DataFrame  # typed task output, written
 
 
+_SEARCHES: dict[tuple, SearchResult] = {}
+
+
+def _fingerprint(spark: SparkSession, base: str) -> tuple:
+    """Size and modification time of the input tables, so a changed input is searched again."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    marks = []
+    for name in ("qos_readings", "qos_files", "workbook_cells"):
+        path = jvm.org.apache.hadoop.fs.Path(f"{base.rstrip('/')}/{name}.parquet")
+        status = path.getFileSystem(conf).getFileStatus(path)
+        marks.append((name, status.getLen(), status.getModificationTime()))
+    return tuple(marks)
+
+
 def search(
     spark: SparkSession,
     base: str,
@@ -35,7 +50,30 @@ def search(
     origins: tuple[str, ...] = ("series_end",),
     search_stages: tuple[str, ...] = ("adf", "search"),
 ) -> SearchResult:
-    """Run the model search for every series metric and write inputs and output."""
+    """Run the model search for every series metric and write inputs and output.
+
+    Within one application the written result is reused by later queries over
+    the same, unchanged inputs; a full search also serves a test-only request.
+    """
+    app = spark.sparkContext.applicationId
+    marks = _fingerprint(spark, base)
+    key = (app, base, days, tuple(origins), tuple(search_stages), marks)
+    full = (app, base, days, tuple(origins), ("adf", "search"), marks)
+    for k in (key, full):
+        if k in _SEARCHES:
+            return _SEARCHES[k]
+    result = _run_search(spark, base, days, origins, search_stages)
+    _SEARCHES[key] = result
+    return result
+
+
+def _run_search(
+    spark: SparkSession,
+    base: str,
+    days: int,
+    origins: tuple[str, ...],
+    search_stages: tuple[str, ...],
+) -> SearchResult:
     clean = write_table(stages.clean(spark, base), new_table_path(spark, "clean_series"))
     rows = write_table(forecasting.model_rows(clean), new_table_path(spark, "model_rows"))
     future = None
