@@ -98,18 +98,22 @@ def drop_metricless_rows(indexed: DataFrame) -> DataFrame:
 
 
 def _neighbours(df: DataFrame, cols: list[str]) -> DataFrame:
-    """Add, per column, the nearest known (value, pos) before and after each row."""
+    """Add, per column, the nearest known (value, pos) before and after each row.
+
+    All neighbour expressions share one window specification and are added in
+    a single projection, so the series is sorted and scanned once.
+    """
     w = series_window("pos")
     before = w.rowsBetween(Window.unboundedPreceding, -1)
-    out = df
+    exprs = []
     for c in cols:
         known = F.when(F.col(c).isNotNull(), F.struct(F.col(c).alias("v"), F.col("pos").alias("p")))
-        out = out.withColumn(f"_prev_{c}", F.last(known, ignorenulls=True).over(before))
+        exprs.append(F.last(known, ignorenulls=True).over(before).alias(f"_prev_{c}"))
         nxt = F.expr(
             f"lead(CASE WHEN `{c}` IS NOT NULL THEN named_struct('v', `{c}`, 'p', pos) END) IGNORE NULLS"
         ).over(w)
-        out = out.withColumn(f"_next_{c}", nxt)
-    return out
+        exprs.append(nxt.alias(f"_next_{c}"))
+    return df.select("*", *exprs)
 
 
 def _interpolated(c: str) -> Column:
@@ -146,14 +150,13 @@ def fill_edges(df: DataFrame, cols: list[str] = FILLED) -> DataFrame:
 def fill_gaps(df: DataFrame, cols: list[str] = FILLED) -> DataFrame:
     """``interpolate_gaps`` then ``fill_edges`` in a single window pass."""
     staged = _neighbours(df, cols)
-    for c in cols:
-        staged = staged.withColumn(
-            c,
-            F.when(F.col(c).isNotNull(), F.col(c))
-            .when(F.col(f"_prev_{c}").isNotNull() & F.col(f"_next_{c}").isNotNull(), _interpolated(c))
-            .otherwise(F.coalesce(F.col(f"_prev_{c}.v"), F.col(f"_next_{c}.v"))),
-        )
-    return staged.drop(*[f"_prev_{c}" for c in cols], *[f"_next_{c}" for c in cols])
+    filled = {
+        c: F.when(F.col(c).isNotNull(), F.col(c))
+        .when(F.col(f"_prev_{c}").isNotNull() & F.col(f"_next_{c}").isNotNull(), _interpolated(c))
+        .otherwise(F.coalesce(F.col(f"_prev_{c}.v"), F.col(f"_next_{c}.v")))
+        for c in cols
+    }
+    return staged.withColumns(filled).drop(*[f"_prev_{c}" for c in cols], *[f"_next_{c}" for c in cols])
 
 
 def repair_non_finite(
