@@ -360,3 +360,10 @@ def history_with_forecast(spark: SparkSession, base: str) -> DataFrame:
     t = stages.target_rows(spark, base)
     fut = baseline.future_naive(t, stages.grid(spark, base), column="value")
     return reports.history_with_forecast(targets.recent_history(t), fut)
+
+
+def plan_attainment(spark: SparkSession, base: str) -> DataFrame:
+    """Measured speed against each site's subscribed plan."""
+    from netpulse.sources.tables import table
+
+    return reports.plan_attainment(stages.clean(spark, base), table(spark, base, "qos_sites"))

@@ -81,3 +81,19 @@ def test_regressor_scaling_outside_unit_range(spark):
     assert [r.dow for r in got] == [1.25, 1.5]
     const = scaling.scale_regressors(hist.withColumn("dow", F.lit(3.0)), ["dow"]).collect()
     assert all(r.dow == 0.0 for r in const)
+
+
+def test_plan_attainment(spark):
+    from netpulse.operators import reports
+
+    # made-up sites and tests for the check
+    sites = spark.createDataFrame(
+        [("A-1", " Awan Cepat", 10.0, 100.0), ("B-2", None, None, None)],
+        "site_code string, isp_name string, plan_up_mbps double, plan_down_mbps double")
+    clean = spark.createDataFrame(
+        [("A-1", "download", None, v) for v in (40.0, 50.0, 60.0, 70.0)] + [("B-2", "upload", 5.0, None)],
+        "site_code string, direction string, upload double, download double")
+    got = {r.site_code: r for r in reports.plan_attainment(clean, sites).collect()}
+    assert got["A-1"].isp == "awancepat" and got["A-1"].tests == 4
+    assert got["A-1"].share_reaching_plan == 0.75 and got["A-1"].median_speed in (50.0, 60.0)
+    assert got["B-2"].share_reaching_plan is None and got["B-2"].isp is None
