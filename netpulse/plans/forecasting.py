@@ -155,9 +155,11 @@ def make_series_task(
             return pd.DataFrame(out, columns=_FIELDS)
         X_train = train[REGRESSORS].to_numpy(dtype=float)
         best = None
+        previous = None
         for cid, p, q, sp, sq, period in grid:
             order = arima.Order(p, d, q, sp, d, sq, period)
-            fit = arima.fit(y_train, X_train, order, max_iter=max_iter)
+            fit = arima.fit(y_train, X_train, order, max_iter=max_iter, start=arima.start_from(previous, order))
+            previous = fit
             out.append(_row(keys, "candidate", **_order_dict(order, cid), **_fit_dict(fit)))
             if fit.error is None and _finite(fit.aic) and (best is None or fit.aic < best[1].aic):
                 best = (cid, fit)
