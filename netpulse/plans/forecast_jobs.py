@@ -31,18 +31,6 @@ class SearchResult:
 _SEARCHES: dict[tuple, SearchResult] = {}
 
 
-def _fingerprint(spark: SparkSession, base: str) -> tuple:
-    """Size and modification time of the input tables, so a changed input is searched again."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    marks = []
-    for name in ("qos_readings", "qos_files", "workbook_cells"):
-        path = jvm.org.apache.hadoop.fs.Path(f"{base.rstrip('/')}/{name}.parquet")
-        status = path.getFileSystem(conf).getFileStatus(path)
-        marks.append((name, status.getLen(), status.getModificationTime()))
-    return tuple(marks)
-
-
 def search(
     spark: SparkSession,
     base: str,
@@ -56,7 +44,7 @@ def search(
     the same, unchanged inputs; a full search also serves a test-only request.
     """
     app = spark.sparkContext.applicationId
-    marks = _fingerprint(spark, base)
+    marks = stages.input_marks(spark, base)
     key = (app, base, days, tuple(origins), tuple(search_stages), marks)
     full = (app, base, days, tuple(origins), ("adf", "search"), marks)
     for k in (key, full):
@@ -74,7 +62,7 @@ def _run_search(
     origins: tuple[str, ...],
     search_stages: tuple[str, ...],
 ) -> SearchResult:
-    clean = write_table(stages.clean(spark, base), new_table_path(spark, "clean_series"))
+    clean = stages.clean(spark, base)
     rows = write_table(forecasting.model_rows(clean), new_table_path(spark, "model_rows"))
     future = None
     if "search" in search_stages:

@@ -47,7 +47,7 @@ def read_measurements(spark: SparkSession, base: str) -> DataFrame:
 
 def ingest_measurement_files(spark: SparkSession, base: str) -> DataFrame:
     """Write the current-lines table and its quarantine; return the current lines."""
-    lines = write_table(stages.current(spark, base), new_table_path(spark, "current_lines"))
+    lines = stages.current(spark, base)
     write_table(ingest.quarantine_bad_lines(lines), new_table_path(spark, "quarantine"))
     return lines
 
@@ -121,7 +121,7 @@ def repair_non_finite(spark: SparkSession, base: str) -> DataFrame:
 
 def clean_measurements(spark: SparkSession, base: str) -> DataFrame:
     """Write the clean series table and return it."""
-    return write_table(stages.clean(spark, base), new_table_path(spark, "clean_series"))
+    return stages.clean(spark, base)
 
 
 def calendar_features(spark: SparkSession, base: str) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from netpulse.columns import SLOT_HOURS
 from netpulse.operators import baseline, cleaning, features, outliers, scaling, targets
 from netpulse.sources import ingest, measurements
+from netpulse.session import new_table_path
 from netpulse.sources.tables import inputs
 
 
@@ -19,14 +20,44 @@ def raw(spark: SparkSession, base: str) -> DataFrame:
     return measurements.read_all(t["readings"], t["files"], t["cells"])
 
 
+_WRITTEN: dict[tuple, str] = {}
+
+
+def input_marks(spark: SparkSession, base: str, names=("qos_readings", "qos_files", "workbook_cells")) -> tuple:
+    """Size and modification time of input tables, so changed inputs are recomputed."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    marks = []
+    for name in names:
+        path = jvm.org.apache.hadoop.fs.Path(f"{base.rstrip('/')}/{name}.parquet")
+        status = path.getFileSystem(conf).getFileStatus(path)
+        marks.append((name, status.getLen(), status.getModificationTime()))
+    return tuple(marks)
+
+
+def materialized(spark: SparkSession, base: str, name: str, build) -> DataFrame:
+    """``build()`` written once per application and unchanged input, then read back.
+
+    Downstream jobs read the written table instead of recomputing it, as they
+    would read the tables a scheduled ingest and clean job leaves behind.
+    """
+    key = (spark.sparkContext.applicationId, base, name, input_marks(spark, base))
+    path = _WRITTEN.get(key)
+    if path is None:
+        path = new_table_path(spark, name)
+        build().write.mode("overwrite").parquet(path)
+        _WRITTEN[key] = path
+    return spark.read.parquet(path)
+
+
 def current(spark: SparkSession, base: str) -> DataFrame:
-    """The current-lines table."""
-    return ingest.current_lines(raw(spark, base))
+    """The current-lines table (written once per application and input)."""
+    return materialized(spark, base, "current_lines", lambda: ingest.current_lines(raw(spark, base)))
 
 
 def clean(spark: SparkSession, base: str) -> DataFrame:
-    """Clean series rows."""
-    return cleaning.clean_measurements(current(spark, base))
+    """Clean series rows (written once per application and input)."""
+    return materialized(spark, base, "clean_series", lambda: cleaning.clean_measurements(current(spark, base)))
 
 
 def target_rows(spark: SparkSession, base: str) -> DataFrame:
