@@ -9,12 +9,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from netpulse.columns import METRIC_KEYS, SERIES
-from netpulse.operators import diagnostics, outliers, reports, scaling, scoring
+from netpulse.operators import diagnostics, outliers, scaling, scoring
 from netpulse.plans import forecasting, stages
 from netpulse.session import new_table_path, write_table
 

@@ -19,14 +19,14 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from netpulse.columns import METRIC_KEYS, REGRESSORS, SERIES, SLOT_HOURS
-from netpulse.operators import features, outliers, scaling, scoring, targets
+from netpulse.columns import METRIC_KEYS, REGRESSORS, SERIES
+from netpulse.operators import features, outliers, scaling, targets
 from netpulse.plans import arima
-from netpulse.session import new_table_path, ship_package, write_table
+from netpulse.session import ship_package
 
 SLOTS_PER_DAY = 3
 # Search order of the candidates: outer loop over (p, q), inner over (sp, sq, period).

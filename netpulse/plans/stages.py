@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from netpulse.columns import SLOT_HOURS
 from netpulse.operators import baseline, cleaning, features, outliers, scaling, targets

@@ -1,5 +1,3 @@
-from datetime import datetime
-
 import pytest
 from pyspark.sql import functions as F
 
@@ -21,12 +19,9 @@ def test_clip_example(spark):
 
 
 def test_value_on_fence_unchanged(spark):
-    # fences of 0, 10, 20, 30 are -22.5 and 52.5; 52.5 itself is exactly on the upper fence
-    vals = [0, 10, 20, 30, 52.5]
-    got = outliers.clip_outliers(_long(spark, vals)).orderBy("pos").collect()
-    q1, q3 = 10.0, 30.0
-    hi = q3 + 1.5 * (q3 - q1)
-    assert [r.clipped for r in got][-1] == min(52.5, hi) or got[-1].changed is (52.5 > hi)
+    # quartiles 45.9 and 69.3 put the lower fence at 10.800000000000004 before rounding
+    got = outliers.clip_outliers(_long(spark, [10.8, 45.9, 50, 69.3, 80])).orderBy("pos").collect()
+    assert got[0].clipped == 10.8 and got[0].changed is False
 
 
 def test_log_median_example(spark):
