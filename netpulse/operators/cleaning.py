@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from netpulse.columns import FILLED, METRICS, SERIES
 from netpulse.functions.parsing import with_event_time, with_plain_numbers
+from netpulse.operators import ordering
 from netpulse.sources.ingest import is_blank_line
 
 LINE_KEY = ["file_id", "source_row"]
@@ -147,9 +148,7 @@ def fill_edges(df: DataFrame, cols: list[str] = FILLED) -> DataFrame:
     return staged.drop(*[f"_prev_{c}" for c in cols], *[f"_next_{c}" for c in cols])
 
 
-def fill_gaps(df: DataFrame, cols: list[str] = FILLED) -> DataFrame:
-    """``interpolate_gaps`` then ``fill_edges`` in a single window pass."""
-    staged = _neighbours(df, cols)
+def _fill_from_neighbours(staged: DataFrame, cols: list[str]) -> DataFrame:
     filled = {
         c: F.when(F.col(c).isNotNull(), F.col(c))
         .when(F.col(f"_prev_{c}").isNotNull() & F.col(f"_next_{c}").isNotNull(), _interpolated(c))
@@ -159,6 +158,11 @@ def fill_gaps(df: DataFrame, cols: list[str] = FILLED) -> DataFrame:
     return staged.withColumns(filled).drop(*[f"_prev_{c}" for c in cols], *[f"_next_{c}" for c in cols])
 
 
+def fill_gaps(df: DataFrame, cols: list[str] = FILLED) -> DataFrame:
+    """``interpolate_gaps`` then ``fill_edges`` in a single window pass."""
+    return _fill_from_neighbours(_neighbours(df, cols), cols)
+
+
 def repair_non_finite(
     df: DataFrame, cols: list[str] = ("latency", "packet_loss", "jitter", "occupancy")
 ) -> DataFrame:
@@ -180,11 +184,25 @@ def indexed_lines(current: DataFrame) -> DataFrame:
     return index_by_time(coerce_numeric(tidy_columns(drop_blank_rows(current))))
 
 
-def clean_measurements(current: DataFrame) -> DataFrame:
+def clean_measurements(current: DataFrame, split_series: bool = False) -> DataFrame:
     """The whole clean of current lines: one gap-filled, time-ordered row per kept line.
 
     Positions are assigned after metricless rows are dropped, so dropped lines
-    never widen a gap.
+    never widen a gap. With ``split_series`` each series is processed in
+    calendar-week chunks stitched together (see ``netpulse.operators.ordering``),
+    so a series holding a large share of all rows does not land in one task;
+    the result is the same.
     """
-    kept = drop_metricless_rows(indexed_lines(current))
-    return calendar_features(fill_gaps(kept).select(*FILLED_COLUMNS)).select(*CLEAN_COLUMNS)
+    if not split_series:
+        kept = drop_metricless_rows(indexed_lines(current))
+        return calendar_features(fill_gaps(kept).select(*FILLED_COLUMNS)).select(*CLEAN_COLUMNS)
+    has_metric = F.lit(False)
+    for m in METRICS:
+        has_metric = has_metric | F.col(m).isNotNull()
+    numeric = coerce_numeric(tidy_columns(drop_blank_rows(current)))
+    rows = numeric.where(F.col("ts").isNotNull() & has_metric).select(
+        *SERIES, "ts", "file_id", "source_row", *FILLED
+    )
+    staged = ordering.chunked_positions_and_neighbours(rows, SERIES, ["ts", "file_id", "source_row"], FILLED)
+    filled = _fill_from_neighbours(staged, FILLED).select(*FILLED_COLUMNS)
+    return calendar_features(filled).select(*CLEAN_COLUMNS)

@@ -55,8 +55,16 @@ def current(spark: SparkSession, base: str) -> DataFrame:
 
 
 def clean(spark: SparkSession, base: str) -> DataFrame:
-    """Clean series rows (written once per application and input)."""
-    return materialized(spark, base, "clean_series", lambda: cleaning.clean_measurements(current(spark, base)))
+    """Clean series rows (written once per application and input).
+
+    Setting ``netpulse.clean.splitSeries`` to ``true`` cleans each series in
+    weekly chunks, for data where one series holds a large share of all rows.
+    """
+    split = spark.conf.get("netpulse.clean.splitSeries", "false").lower() == "true"
+    return materialized(
+        spark, base, f"clean_series{'_split' if split else ''}",
+        lambda: cleaning.clean_measurements(current(spark, base), split_series=split),
+    )
 
 
 def target_rows(spark: SparkSession, base: str) -> DataFrame:
