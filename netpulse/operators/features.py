@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from netpulse.columns import REGRESSORS, SERIES, SLOT_HOURS
+from netpulse.columns import SERIES, SLOT_HOURS
 
 
 def occupancy_features(clean: DataFrame) -> DataFrame:
@@ -94,5 +94,3 @@ def future_regressors(grid: DataFrame, clean: DataFrame) -> DataFrame:
         F.col("occupancy").cast("double").alias("occupancy_total"),
     )
 
-
-REGRESSOR_COLUMNS = REGRESSORS

@@ -113,7 +113,3 @@ def naive_pairs(spark: SparkSession, base: str) -> DataFrame:
     """Holdout pairs of the seasonal-naive forecast, in original units and scaled."""
     return baseline.holdout_pairs(split_scaled(spark, base))
 
-
-def flag_column(df: DataFrame, name: str, cond: Column) -> DataFrame:
-    """Add a boolean column."""
-    return df.withColumn(name, cond)

@@ -27,7 +27,7 @@ def ingest_measurement_files(readings: DataFrame, files: DataFrame, cells: DataF
     return current_lines(read_all(readings, files, cells))
 
 
-def is_blank_line(df: DataFrame | None = None) -> Column:
+def is_blank_line() -> Column:
     """True when every text field of a line is null or empty."""
     cond = F.lit(True)
     for name in TEXT_FIELDS:

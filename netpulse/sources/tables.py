@@ -4,9 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-# Columns each operator needs, so the scan reads only those (column pruning is
-# automatic, but naming them keeps wide raw columns such as raw_line out of
-# frames that do not use them).
+# The tables a landing folder holds.
 TABLES = ("qos_sites", "qos_files", "qos_readings", "workbook_cells", "forecast_requests")
 
 
