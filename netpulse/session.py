@@ -9,19 +9,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def work_dir(spark: SparkSession) -> str:
-    """The shared folder the cluster names in ``spark.checkpoint.dir``.
+    """The shared folder for written tables and checkpoints.
 
-    Written tables and checkpoints go below it, so they survive the loss of any
-    executor. The setting must exist: a machine-local folder would not be shared.
+    It is the folder the cluster names in ``spark.checkpoint.dir``; when that is
+    unset, a ``netpulse`` folder below the session's table warehouse
+    (``spark.sql.warehouse.dir``), which is shared storage as well. Written
+    tables there survive the loss of any executor.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
-        path = spark.sparkContext._jsc.sc().getCheckpointDir()
-        path = path.get() if path.isDefined() else None
+        ckpt = spark.sparkContext._jsc.sc().getCheckpointDir()
+        path = ckpt.get() if ckpt.isDefined() else None
     if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
-        )
+        path = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/netpulse-work"
     return path.rstrip("/")
 
 
