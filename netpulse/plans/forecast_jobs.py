@@ -87,14 +87,23 @@ def _stationarity(res: SearchResult) -> DataFrame:
 def candidate_orders_from(stationarity: DataFrame, slots_per_day: int = forecasting.SLOTS_PER_DAY) -> DataFrame:
     """24 candidate orders per series metric with a differencing order, in search order.
 
-    The 24-row grid is a literal of fixed size, so it is broadcast.
+    The orders are a literal array expanded on each row, so no join is needed.
     """
-    spark = stationarity.sparkSession
-    grid = spark.createDataFrame(
-        forecasting.candidate_grid(slots_per_day), "candidate_id int, p int, q int, sp int, sq int, period int"
+    grid = F.array(
+        *[
+            F.struct(
+                F.lit(cid).alias("candidate_id"),
+                F.lit(p).alias("p"),
+                F.lit(q).alias("q"),
+                F.lit(sp).alias("sp"),
+                F.lit(sq).alias("sq"),
+                F.lit(period).alias("period"),
+            )
+            for cid, p, q, sp, sq, period in forecasting.candidate_grid(slots_per_day)
+        ]
     )
     with_d = stationarity.where(F.col("d").isNotNull()).select(*METRIC_KEYS, "d")
-    return with_d.crossJoin(F.broadcast(grid)).select(
+    return with_d.select(*METRIC_KEYS, "d", F.inline(grid)).select(
         *METRIC_KEYS,
         "candidate_id",
         "p",
