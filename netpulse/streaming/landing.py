@@ -174,8 +174,7 @@ def streaming_clean_series(
         stored = session.read.parquet(store).drop("batch_id").join(touched, SERIES, "left_semi")
         current = stored.dropDuplicates(KEY)
         clean = cleaning.clean_measurements(current)
-        session.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        clean.write.mode("overwrite").partitionBy(*SERIES).parquet(table)
+        clean.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*SERIES).parquet(table)
 
     query = (
         lines.writeStream.option("checkpointLocation", checkpoint)
