@@ -30,11 +30,14 @@ class SearchResult:
 _SEARCHES: dict[tuple, SearchResult] = {}
 
 
+ORIGINS = ("series_end", "train_end")
+
+
 def search(
     spark: SparkSession,
     base: str,
     days: int = 2,
-    origins: tuple[str, ...] = ("series_end",),
+    origins: tuple[str, ...] = ORIGINS,
     search_stages: tuple[str, ...] = ("adf", "search"),
 ) -> SearchResult:
     """Run the model search for every series metric and write inputs and output.
@@ -188,8 +191,8 @@ def forecast_holdout(spark: SparkSession, base: str) -> DataFrame:
     return _holdout(search(spark, base))
 
 
-def _future(res: SearchResult, spark: SparkSession, base: str, days: int = 2) -> DataFrame:
-    fut = res.out.where(F.col("kind") == "future").select(
+def _future(res: SearchResult, spark: SparkSession, base: str, days: int = 2, origin: str = "series_end") -> DataFrame:
+    fut = res.out.where((F.col("kind") == "future") & (F.col("origin") == origin)).select(
         *METRIC_KEYS, "request_id", "origin", "step", "predicted_scaled"
     )
     scaler = res.rows.groupBy(*METRIC_KEYS).agg(
@@ -203,8 +206,8 @@ def _future(res: SearchResult, spark: SparkSession, base: str, days: int = 2) ->
 
 
 def forecast_future(spark: SparkSession, base: str, origin: str = "series_end") -> DataFrame:
-    res = search(spark, base, origins=(origin,))
-    return _future(res, spark, base).select(
+    res = search(spark, base)
+    return _future(res, spark, base, origin=origin).select(
         *METRIC_KEYS, "origin", "step", "ts", "predicted_scaled", "predicted"
     )
 
