@@ -76,6 +76,8 @@ def decode_workbook(path: str, content: bytes) -> list[tuple]:
                 kind = c.get("t", "n")
                 v = c.find("m:v", _NS)
                 if kind == "s":
+                    if v is None or v.text is None:
+                        continue
                     value, cell_type = shared[int(v.text)], "s"
                 elif kind == "inlineStr":
                     node = c.find("m:is", _NS)
