@@ -182,32 +182,46 @@ def treated_measurements(spark: SparkSession, base: str) -> DataFrame:
     return write_table(rows, new_table_path(spark, "treated_series"))
 
 
-def approx_metric_quantiles(spark: SparkSession, base: str, accuracy: int = 10000) -> DataFrame:
-    """Approximate P5, P25, P50, P75 and P95 of every metric per site.
+# Below this many values a sketch's rank error (one rank) exceeds 1% of the
+# values, so the exact quantile is returned instead.
+EXACT_BELOW = 200
+
 
-    ``approx_percentile`` merges fixed-size sketches map-side, so a site holding a
-    large share of all rows costs no more than a small one; with the default
-    accuracy the rank error is at most n / 10000.
+def _quantiles(values, qs: list[float], accuracy: int):
+    """Sketch quantiles for large groups, exact interpolated quantiles for small ones.
+
+    ``percentile_approx`` merges fixed-size sketches map-side, so a group holding a
+    large share of all rows costs no more than a small one; its rank error is at
+    most n / accuracy plus one rank, within 1% of n once n reaches ``EXACT_BELOW``.
     """
+    approx = F.percentile_approx(values, qs, accuracy)
+    exact = F.percentile(values, F.array(*[F.lit(q) for q in qs]))
+    return approx, exact
+
+
+def approx_metric_quantiles(spark: SparkSession, base: str, accuracy: int = 10000) -> DataFrame:
+    """Approximate P5, P25, P50, P75 and P95 of every metric per site, within 1% of n in rank."""
     clean = stages.clean(spark, base)
     pairs = F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).alias("value")) for m in FILLED[:5]])
     longf = clean.select("site_code", F.inline(pairs)).where(F.col("value").isNotNull())
     qs = [0.05, 0.25, 0.5, 0.75, 0.95]
+    approx, exact = _quantiles(F.col("value"), qs, accuracy)
     agg = longf.groupBy("site_code", "metric").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile_approx("value", qs, accuracy).alias("_q"),
+        F.count(F.lit(1)).alias("n"), approx.alias("_a"), exact.alias("_e")
     )
+    q = F.when(F.col("n") >= EXACT_BELOW, F.col("_a").cast("array<double>")).otherwise(F.col("_e"))
     names = ["p05", "p25", "p50", "p75", "p95"]
-    return agg.select("site_code", "metric", "n", *[F.col("_q")[i].alias(n) for i, n in enumerate(names)])
+    return agg.withColumn("_q", q).select(
+        "site_code", "metric", "n", *[F.col("_q")[i].alias(n) for i, n in enumerate(names)]
+    )
 
 
 def approx_outlier_fences(spark: SparkSession, base: str, accuracy: int = 10000) -> DataFrame:
     """Interquartile fences of every series metric from approximate quartiles."""
     t = stages.target_rows(spark, base)
-    agg = t.groupBy(*METRIC_KEYS).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile_approx("value", [0.25, 0.75], accuracy).alias("_q"),
-    )
+    approx, exact = _quantiles(F.col("value"), [0.25, 0.75], accuracy)
+    agg = t.groupBy(*METRIC_KEYS).agg(F.count(F.lit(1)).alias("n"), approx.alias("_a"), exact.alias("_e"))
+    agg = agg.withColumn("_q", F.when(F.col("n") >= EXACT_BELOW, F.col("_a").cast("array<double>")).otherwise(F.col("_e")))
     q1, q3 = F.col("_q")[0], F.col("_q")[1]
     return agg.select(
         *METRIC_KEYS,
