@@ -8,6 +8,7 @@ behind write it below the session's shared work folder and return it read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from netpulse.columns import FILLED, METRIC_KEYS, REGRESSORS, SERIES, TEXT_FIELDS
@@ -182,55 +183,33 @@ def treated_measurements(spark: SparkSession, base: str) -> DataFrame:
     return write_table(rows, new_table_path(spark, "treated_series"))
 
 
-# Below this many values a sketch's rank error (one rank) exceeds 1% of the
-# values, so the exact quantile is returned instead.
-EXACT_BELOW = 200
+def _ranked_values(rows: DataFrame, keys: list[str], quantiles: dict[str, float]) -> DataFrame:
+    """Per group, ``n`` and the value at the rank nearest to q n for each named quantile.
 
-
-def _quantiles(values, qs: list[float], accuracy: int):
-    """Sketch quantiles for large groups, exact interpolated quantiles for small ones.
-
-    ``percentile_approx`` merges fixed-size sketches map-side, so a group holding a
-    large share of all rows costs no more than a small one; its rank error is at
-    most n / accuracy plus one rank, within 1% of n once n reaches ``EXACT_BELOW``.
+    Equal values are counted before the shuffle, so a group that holds a large share of all rows
+    brings only its distinct values to one task.
     """
-    approx = F.percentile_approx(values, qs, accuracy)
-    exact = F.percentile(values, F.array(*[F.lit(q) for q in qs]))
-    return approx, exact
+    counted = rows.groupBy(*keys, "value").agg(F.count(F.lit(1)).alias("copies"))
+    group = Window.partitionBy(*keys)
+    upto = F.sum("copies").over(group.orderBy("value").rowsBetween(Window.unboundedPreceding, 0))
+    ranked = counted.withColumns({"upto": upto, "n": F.sum("copies").over(group)})
+    rank = {name: F.greatest(F.lit(1), F.rint(F.lit(q) * F.col("n"))) for name, q in quantiles.items()}
+    picked = [F.min(F.when(F.col("upto") >= r, F.col("value"))).alias(name) for name, r in rank.items()]
+    return ranked.groupBy(*keys).agg(F.first("n").alias("n"), *picked)
 
 
-def approx_metric_quantiles(spark: SparkSession, base: str, accuracy: int = 10000) -> DataFrame:
-    """Approximate P5, P25, P50, P75 and P95 of every metric per site, within 1% of n in rank."""
-    clean = stages.clean(spark, base)
+def approx_metric_quantiles(spark: SparkSession, base: str) -> DataFrame:
+    """P5, P25, P50, P75 and P95 of every metric per site, each the measured value of nearest rank."""
     pairs = F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).alias("value")) for m in FILLED[:5]])
-    longf = clean.select("site_code", F.inline(pairs)).where(F.col("value").isNotNull())
-    qs = [0.05, 0.25, 0.5, 0.75, 0.95]
-    approx, exact = _quantiles(F.col("value"), qs, accuracy)
-    agg = longf.groupBy("site_code", "metric").agg(
-        F.count(F.lit(1)).alias("n"), approx.alias("_a"), exact.alias("_e")
-    )
-    q = F.when(F.col("n") >= EXACT_BELOW, F.col("_a").cast("array<double>")).otherwise(F.col("_e"))
-    names = ["p05", "p25", "p50", "p75", "p95"]
-    return agg.withColumn("_q", q).select(
-        "site_code", "metric", "n", *[F.col("_q")[i].alias(n) for i, n in enumerate(names)]
-    )
+    rows = stages.clean(spark, base).select("site_code", F.inline(pairs)).where(F.col("value").isNotNull())
+    return _ranked_values(rows, ["site_code", "metric"], {"p05": 0.05, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p95": 0.95})
 
 
-def approx_outlier_fences(spark: SparkSession, base: str, accuracy: int = 10000) -> DataFrame:
-    """Interquartile fences of every series metric from approximate quartiles."""
-    t = stages.target_rows(spark, base)
-    approx, exact = _quantiles(F.col("value"), [0.25, 0.75], accuracy)
-    agg = t.groupBy(*METRIC_KEYS).agg(F.count(F.lit(1)).alias("n"), approx.alias("_a"), exact.alias("_e"))
-    agg = agg.withColumn("_q", F.when(F.col("n") >= EXACT_BELOW, F.col("_a").cast("array<double>")).otherwise(F.col("_e")))
-    q1, q3 = F.col("_q")[0], F.col("_q")[1]
-    return agg.select(
-        *METRIC_KEYS,
-        "n",
-        q1.alias("q1"),
-        q3.alias("q3"),
-        (q1 - 1.5 * (q3 - q1)).alias("lower_fence"),
-        (q3 + 1.5 * (q3 - q1)).alias("upper_fence"),
-    )
+def approx_outlier_fences(spark: SparkSession, base: str) -> DataFrame:
+    """Interquartile fences of every series metric from quartiles that are values of the series."""
+    quartiles = _ranked_values(stages.target_rows(spark, base), list(METRIC_KEYS), {"q1": 0.25, "q3": 0.75})
+    spread = F.col("q3") - F.col("q1")
+    return quartiles.withColumns({"lower_fence": F.col("q1") - 1.5 * spread, "upper_fence": F.col("q3") + 1.5 * spread})
 
 
 # --- scaling and features ------------------------------------------------------------
@@ -380,4 +359,12 @@ def plan_attainment(spark: SparkSession, base: str) -> DataFrame:
     """Measured speed against each site's subscribed plan."""
     from netpulse.sources.tables import table
 
-    return reports.plan_attainment(stages.clean(spark, base), table(spark, base, "qos_sites"))
+    return reports.plan_attainment(_kept(spark, base), table(spark, base, "qos_sites"))
+
+
+def forecast_vs_actual_backtest(spark: SparkSession, base: str) -> DataFrame:
+    """How stored future forecasts compare with what was measured since, per series metric and step."""
+    from netpulse.sources.tables import table
+
+    matched = reports.match_forecasts(table(spark, base, "stored_forecasts"), _kept(spark, base))
+    return reports.backtest(write_table(matched, new_table_path(spark, "matched_forecasts")))

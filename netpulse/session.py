@@ -11,15 +11,16 @@ from pyspark.sql import DataFrame, SparkSession
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for written tables and checkpoints.
 
-    It is the folder the cluster names in ``spark.checkpoint.dir``; when that is
-    unset, a ``netpulse`` folder below the session's table warehouse
-    (``spark.sql.warehouse.dir``), which is shared storage as well. Written
-    tables there survive the loss of any executor.
+    It is the folder the cluster names in ``spark.checkpoint.dir``. Written tables
+    there survive the loss of any executor. Only a local session may leave it unset;
+    its tables then go below the table warehouse, which is a local folder by default.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         ckpt = spark.sparkContext._jsc.sc().getCheckpointDir()
         path = ckpt.get() if ckpt.isDefined() else None
+    if not path and not spark.sparkContext.master.split("[")[0] == "local":
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     if not path:
         path = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/netpulse-work"
     return path.rstrip("/")

@@ -140,7 +140,7 @@ def latest_slot_summary(spark: SparkSession, sink: str) -> DataFrame:
         "mean_download",
         "mean_latency",
         "mean_jitter",
-        (F.col("_zero_loss") / F.col("_loss_n")).alias("zero_loss_share"),
+        F.try_divide("_zero_loss", "_loss_n").alias("zero_loss_share"),
     )
 
 

@@ -10,12 +10,10 @@ from netpulse.plans import stages
 
 
 def _within(values, q, got, tol=0.01):
+    """``got`` is a value, of the nearest rank there is or within 1% of n in rank."""
     v = np.sort(np.asarray(values))
-    n = len(v)
-    if np.isclose(got, np.quantile(v, q)):
-        return True  # the exact interpolated quantile is always accepted
     ranks = np.nonzero(v == got)[0] + 1
-    return ranks.size > 0 and np.min(np.abs(ranks - q * n)) <= tol * n
+    return ranks.size > 0 and np.min(np.abs(ranks - q * len(v))) <= max(tol * len(v), 0.5, 1 - q * len(v))
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])

@@ -81,6 +81,14 @@ def test_constant_residuals_give_null(spark):
     assert diagnostics.ljung_box(arrays).collect()[0].statistic is None
 
 
+def test_one_residual_and_constant_fractions(spark):
+    single = _arrays(spark, [3])
+    assert diagnostics.autocorrelation(single).count() == diagnostics.partial_autocorrelation(single).count() == 0
+    row = diagnostics.ljung_box(single).collect()[0]
+    assert (row.m, row.h, row.statistic) == (1, 0, None)
+    assert all(r.acf is None for r in diagnostics.autocorrelation(_arrays(spark, [0.1] * 10)).collect())
+
+
 def test_chi2_tails_against_closed_forms(spark):
     import math
 
