@@ -27,7 +27,7 @@ U = np.uint64
 LEVEL_STEP = 0x9E3779B97F4A7C15
 START, END = U(0x5BD1E9955BD1E995), U(0x1B873593CC9E2D51)
 MAX_FILTER_BYTES, BITS_PER_ENTRY, PROBES = 256 << 20, 12, 4
-MAX_COMMON_WORDS = 1 << 22
+MAX_COMMON_WORDS = 1 << 21
 SHARD_BYTES = 16 << 20
 # Pairs seen once are left to the single words.
 MIN_PAIR_COUNT = 2
@@ -143,12 +143,15 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
         if (n_common := n_common + r["n_words"]) > MAX_COMMON_WORDS:
             break
         least = r["n"]
-    common = words.where(F.col("n") >= least).toPandas().to_numpy(np.int64).reshape(-1, 2)
-    keys = common[:, 0].copy().view(U)
-    order = np.argsort(keys)
+    # Arrow columns: row objects of this many words would take a multiple of the memory.
+    common = words.where(F.col("n") >= least).toArrow()
+    keys, exact_counts = (common[c].to_numpy().astype(np.int64) for c in ("word", "n"))
+    order = np.argsort(keys.view(U))
+    filter_parts = built.where("bits IS NOT NULL").select("shard", "bits").toArrow().to_pydict()
     sent = spark.sparkContext.broadcast((
-        {r["shard"]: bytes(r["bits"]) for r in built.where("bits IS NOT NULL").select("shard", "bits").collect()}, keys[order], common[order, 1].astype(np.uint32),
+        dict(zip(filter_parts["shard"], filter_parts["bits"])), keys.view(U)[order], exact_counts[order].astype(np.uint32),
     ))
+    del common, keys, exact_counts, order, filter_parts
     all_words, ready = total + n_distinct + 1, {}
 
     @F.arrow_udf("n_tokens long, n_known long, known double, score double, rare array<long>")
