@@ -84,13 +84,6 @@ class Encoder:
                 shown = piece.encode().decode("latin-1").translate(self.shown)
                 self.known[piece] = np.array([t.id for t in self.merge(shown)], np.int32).tobytes()
             return b"".join([self.known[p] for p in pieces])
-        except KeyError:
-            if len(self.known) > CACHED_PIECES:
-                self.known.clear()
-            new = [*{*pieces}.difference(self.known)]
-            for piece, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                self.known[piece] = np.array(found.ids, np.int32).tobytes()
-            return b"".join([self.known[p] for p in pieces])
 
 
 def offsets(text: str, ids: np.ndarray, lengths: np.ndarray) -> np.ndarray:
