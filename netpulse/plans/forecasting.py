@@ -29,6 +29,8 @@ from netpulse.plans import arima
 from netpulse.session import ship_package
 
 SLOTS_PER_DAY = 3
+# Series metrics that one task fits, on average.
+METRICS_PER_TASK = 8
 # Search order of the candidates: outer loop over (p, q), inner over (sp, sq, period).
 ORDER_PAIRS = [(0, 1), (1, 0), (1, 1), (1, 2), (2, 1), (2, 2)]
 SEASONAL_ORDERS = [(1, 0, 1), (1, 1, 1), (1, 0, 7), (1, 1, 7)]  # period in days
@@ -168,33 +170,28 @@ def make_series_task(
             return pd.DataFrame(out, columns=_FIELDS)
         cid, model = best
         out.append(_row(keys, "model", **_order_dict(model.order, cid), **_fit_dict(model)))
-        hold = hist[~hist["is_train"]]
+        try:
+            out += forecast_points(keys, hist, pdf[pdf["phase"] == "future"], model)
+        except (ArithmeticError, ValueError, np.linalg.LinAlgError) as exc:  # other series go on
+            out.append(_row(keys, "error", error=f"forecast_failed: {exc}"))
+        return pd.DataFrame(out, columns=_FIELDS)
+
+    def forecast_points(keys: dict, hist: pd.DataFrame, fut: pd.DataFrame, model: arima.Fit) -> list[dict]:
+        """Rows of the holdout forecast and of every future one."""
+
+        def ahead(rows: pd.DataFrame, slots: pd.DataFrame) -> np.ndarray:
+            known, wanted = (df[REGRESSORS].to_numpy(dtype=float) for df in (rows, slots))
+            return arima.forecast(rows["scaled"].to_numpy(dtype=float), known, wanted, model)
+
+        points, train, hold = [], hist[hist["is_train"]], hist[~hist["is_train"]]
         if len(hold):
-            pred = arima.forecast(y_train, X_train, hold[REGRESSORS].to_numpy(dtype=float), model)
-            for j, (pos, v) in enumerate(zip(hold["pos"].to_numpy(), pred), start=1):
-                out.append(_row(keys, "holdout", step=j, pos=int(pos), predicted_scaled=float(v)))
-        fut = pdf[pdf["phase"] == "future"]
+            for j, (pos, v) in enumerate(zip(hold["pos"], ahead(train, hold)), start=1):
+                points.append(_row(keys, "holdout", step=j, pos=int(pos), predicted_scaled=float(v)))
         for (request_id, origin), slots in _future_groups(fut, origins):
             slots = slots.sort_values("step")
-            rows = hist if origin == "series_end" else train
-            pred = arima.forecast(
-                rows["scaled"].to_numpy(dtype=float),
-                rows[REGRESSORS].to_numpy(dtype=float),
-                slots[REGRESSORS].to_numpy(dtype=float),
-                model,
-            )
-            for step, v in zip(slots["step"].to_numpy(), pred):
-                out.append(
-                    _row(
-                        keys,
-                        "future",
-                        request_id=request_id,
-                        origin=origin,
-                        step=int(step),
-                        predicted_scaled=float(v),
-                    )
-                )
-        return pd.DataFrame(out, columns=_FIELDS)
+            for step, v in zip(slots["step"], ahead(hist if origin == "series_end" else train, slots)):
+                points.append(_row(keys, "future", request_id=request_id, origin=origin, step=int(step), predicted_scaled=float(v)))
+        return points
 
     return task
 
@@ -240,7 +237,6 @@ def run_search(
     origins: Sequence[str] = ("series_end",),
     slots_per_day: int = SLOTS_PER_DAY,
     max_iter: int = 500,
-    partitions: int | None = None,
 ) -> DataFrame:
     """Run the per-series-metric task over ``rows`` (from ``model_rows``) and future slots."""
     ship_package()
@@ -271,7 +267,7 @@ def run_search(
                 *REGRESSORS,
             )
         )
-    n = partitions or max(spark.sparkContext.defaultParallelism * 4, 8)
+    n = rows.select(*METRIC_KEYS).distinct().count() // METRICS_PER_TASK + 1
     task = make_series_task(stages, origins, slots_per_day, max_iter)
     return data.select(*cols).repartition(n, *METRIC_KEYS).groupBy(*METRIC_KEYS).applyInPandas(
         task, OUTPUT_SCHEMA

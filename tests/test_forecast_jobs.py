@@ -3,11 +3,12 @@
 import os
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from netpulse.columns import METRIC_KEYS, REGRESSORS
-from netpulse.plans import arima
+from netpulse.plans import arima, forecasting
 from netpulse.plans import forecast_jobs as jobs
 
 
@@ -62,3 +63,21 @@ def test_model_loglik_is_exact_at_returned_parameters(spark, base):
         assert m.loglik == pytest.approx(dense, rel=1e-6, abs=1e-6)
         assert m.aic == pytest.approx(-2 * m.loglik + 2 * (5 + order.n_arma + 1))
         assert len(m.beta) == 5
+
+
+def test_failed_forecast_becomes_an_error_row(monkeypatch):
+    n = 60
+    noise = np.random.default_rng(0)
+    rows = pd.DataFrame(noise.normal(size=(n, len(REGRESSORS))), columns=REGRESSORS)
+    rows = rows.assign(**dict.fromkeys(METRIC_KEYS, "x"), phase="train", pos=range(n), step=None, is_train=np.arange(n) < 48,
+                       scaled=noise.normal(size=n), request_id=None, origin=None)
+    task = forecasting.make_series_task(("adf", "search"), ("series_end",), 3, 5)
+    assert task(rows).kind.value_counts()["holdout"] == 12
+
+    def fail(*_):
+        raise np.linalg.LinAlgError("singular")
+
+    monkeypatch.setattr(arima, "forecast", fail)
+    found = task(rows)
+    assert found[found.kind == "error"].error.tolist() == ["forecast_failed: singular"]
+    assert not found.kind.isin(["holdout", "future"]).any()
