@@ -63,6 +63,10 @@ def test_model_loglik_is_exact_at_returned_parameters(spark, base):
         assert m.loglik == pytest.approx(dense, rel=1e-6, abs=1e-6)
         assert m.aic == pytest.approx(-2 * m.loglik + 2 * (5 + order.n_arma + 1))
         assert len(m.beta) == 5
+        at = arima.start_from(arima.Fit(order, ar=np.array(m.ar), ma=np.array(m.ma), sar=np.array(m.sar), sma=np.array(m.sma)), order)
+        moved = at + np.random.default_rng(0).normal(size=(200, len(at))) * np.repeat([0.02, 0.2], 100)[:, None]
+        free = np.column_stack([w[:, 0], w[:, 1:] @ arima._regressor_basis(w[:, 1:])])
+        assert -arima.ExactObjective(order, free).batch(moved).min() - m.loglik < 0.1
 
 
 def test_failed_forecast_becomes_an_error_row(monkeypatch):
