@@ -13,9 +13,11 @@ from __future__ import annotations
 
 import base64
 import os
+from array import array
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from tokenizers import Tokenizer, models
@@ -82,7 +84,7 @@ class Encoder:
                 self.known.clear()
             for piece in {*pieces}.difference(self.known):
                 shown = piece.encode().decode("latin-1").translate(self.shown)
-                self.known[piece] = np.array([t.id for t in self.merge(shown)], np.int32).tobytes()
+                self.known[piece] = array("i", [t.id for t in self.merge(shown)]).tobytes()
             return b"".join([self.known[p] for p in pieces])
 
 
@@ -123,12 +125,15 @@ def encode(docs: DataFrame, ranks_path: str | None = None, with_offsets: bool =
 def decode(encoded: DataFrame, ranks_path: str | None = None) -> DataFrame:
     """Add ``decoded``, the bytes that ``ids`` stand for; cast to string, they are the text."""
     ship_package()
-    sent = encoded.sparkSession.sparkContext.broadcast(read_ranks(ranks_path or default_ranks()))
+    sent = encoded.sparkSession.sparkContext.broadcast(pa.array(read_ranks(ranks_path or default_ranks()), pa.binary()))
 
     @F.arrow_udf("binary")
     def decoded(ids: pa.Array) -> pa.Array:
-        token = sent.value.__getitem__
-        return pa.array([b"".join(map(token, row.values.to_pylist() if row.is_valid else ())) for row in ids], pa.binary())
+        # The bytes of all tokens of a batch stand in one buffer, so only the ends of rows are left to find.
+        found = sent.value.take(ids.flatten())
+        ends = np.append(0, np.cumsum(pc.fill_null(pc.binary_length(found), 0)))
+        rows = np.append(0, np.cumsum(pc.fill_null(pc.list_value_length(ids), 0)))
+        return pa.Array.from_buffers(pa.binary(), len(ids), [None, pa.py_buffer(ends[rows].astype(np.int32)), found.buffers()[2] or pa.py_buffer(b"")])
 
     return encoded.withColumn("decoded", decoded("ids"))
 

@@ -110,6 +110,7 @@ def test_every_source_stays_within_a_block_of_its_share(spark, empty):
 def test_tokens_round_trip(docs, texts):
     tokens = byte_bpe.read_ranks(byte_bpe.default_ranks())
     encoded = byte_bpe.encode(docs, with_offsets=True)
+    assert byte_bpe.decode(encoded.where("false")).count() == 0
     for r in byte_bpe.decode(encoded).collect():
         text = texts[r.doc_id] or ""
         assert bytes(r.decoded) == text.encode()
@@ -122,6 +123,8 @@ def test_tokens_equal_the_reference_library(texts):
     tokens = byte_bpe.read_ranks(byte_bpe.default_ranks())
     other = tiktoken.Encoding("own", pat_str=byte_bpe.PIECE, mergeable_ranks={t: i for i, t in enumerate(tokens)}, special_tokens={})
     encoder = byte_bpe.Encoder(byte_bpe.piece_tokenizer(tokens))
+    draw = np.random.default_rng(3)
+    odd = ["".join(draw.choice(list(" \t\n\r\x1c\x1f\x85\xa0\u2003\u200b\u3000'slldvere1²½é語.,!\U0001f600"), 40)) for _ in range(3000)]
     for text in [*filter(None, texts.values()), "it's  12 \x85 <|endoftext|> \U0001f600é\r\n\n x"]:
         assert np.frombuffer(encoder(text), np.int32).tolist() == other.encode_ordinary(text)
 
