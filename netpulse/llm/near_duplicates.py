@@ -5,9 +5,11 @@ set make its signature: documents that share a band of these minima become candi
 the low bits are kept, packed, for comparing signatures by counting equal bits; as a few bits are often
 equal by chance, the estimate is corrected for that. What may be similar enough is settled on the full sets.
 
-Documents with equal sets are one node from the start. Candidates form clusters, whose texts are compared
-where they meet. A large cluster is cut into blocks, and each pair of blocks is a task of its own. A task
-returns only the links that join what is not joined yet, so no group is spelt out in pairs.
+Documents with equal sets are one node from the start. Candidates form clusters. Each document is first
+compared with one hub, the candidate that shares bands with most others; this joins nearly all copies of a
+text, however many there are. Where a cluster still has several groups, the documents outside its largest
+group are compared with all others. A large cluster is cut into blocks for that, and each pair of blocks is
+a task of its own. A task returns only links that join what is not joined yet, so no group is spelt out in pairs.
 """
 
 from __future__ import annotations
@@ -94,7 +96,7 @@ def _links_in(cluster: pd.DataFrame, sets: list[np.ndarray], percent: int) -> li
     _, numbers = np.unique(np.concatenate(sets), return_inverse=True)
     starts = np.concatenate([[0], np.cumsum(sizes)])
     bits = np.frombuffer(b"".join(cluster["bits"]), np.uint8).reshape(len(ids), -1)
-    group, links, marked = np.arange(len(ids)), [], np.zeros(int(numbers.max()) + 1, bool)
+    group, links, marked = np.unique(cluster["joined"], return_inverse=True)[1], [], np.zeros(int(numbers.max()) + 1, bool)
     for i in range(len(ids)):
         others = np.flatnonzero((group != group[i]) & ((block != block[i]) | (not across)))
         others = others[100 * np.minimum(sizes[others], sizes[i]) >= percent * np.maximum(sizes[others], sizes[i])]
@@ -113,6 +115,73 @@ def _links_in(cluster: pd.DataFrame, sets: list[np.ndarray], percent: int) -> li
     return links
 
 
+def _hubs(nodes: DataFrame) -> DataFrame:
+    """``doc_id`` and ``hub`` for every band that a document shares, and ``reach``, the number of band mates of the hub."""
+    buckets = nodes.select("doc_id", F.explode("bands").alias("band"))
+    sizes = buckets.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
+    shared = write_table(buckets.join(sizes, "band"), new_table_path(nodes.sparkSession, "shared_bands"))
+    reach = shared.groupBy("doc_id").agg(F.sum("n").alias("reach"))
+    best = shared.join(reach, "doc_id").groupBy("band").agg(F.max(F.struct("reach", (-F.col("doc_id")).alias("minus_id"))).alias("best"))
+    return shared.join(best, "band").select("doc_id", (-F.col("best.minus_id")).alias("hub"), "best.reach").where("doc_id <> hub")
+
+
+def _links_to_hubs(hubs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """Links (``a``, ``b``) of documents to the hub of widest reach among their candidates, where the two are similar enough."""
+    chosen = hubs.groupBy("doc_id").agg(F.max(F.struct("reach", "hub")).alias("best")).select("doc_id", "best.hub")
+    chosen = write_table(chosen, new_table_path(docs.sparkSession, "chosen_hubs"))
+    n_bins = chosen.count() // BLOCK_DOCS + 1
+    # A hub's text goes to every part of its followers.
+    parts_of = chosen.groupBy("hub").agg(F.ceil(F.count("*") / BLOCK_DOCS).cast("int").alias("n_parts"))
+    followers = chosen.join(parts_of, "hub").select("doc_id", "hub", "n_parts", F.pmod(F.xxhash64("doc_id"), F.col("n_parts")).cast("int").alias("part"))
+    own = parts_of.select(F.col("hub").alias("doc_id"), "hub", "n_parts", F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1)).alias("part"))
+    task = F.when(F.col("n_parts") == 1, F.pmod(F.xxhash64("hub"), F.lit(n_bins))).otherwise(F.xxhash64("hub", "part"))
+    texts = followers.union(own).join(docs, "doc_id").select(task.alias("task"), "hub", "part", "doc_id", "text")
+
+    def compare(rows: pd.DataFrame) -> pd.DataFrame:
+        sets, ids, links = word_sets(pa.array(rows["text"], pa.string()), size), rows["doc_id"].to_numpy(), []
+        for (hub, _), at in rows.groupby(["hub", "part"]).indices.items():
+            centre = sets[next(i for i in at if ids[i] == hub)]
+            for i in at:
+                common = np.count_nonzero(centre[np.minimum(np.searchsorted(centre, sets[i]), len(centre) - 1)] == sets[i])
+                if ids[i] != hub and 100 * common >= percent * (len(centre) + len(sets[i]) - common):
+                    links.append((ids[i], hub))
+        return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
+
+    return texts.groupBy("task").applyInPandas(compare, "a long, b long")
+
+
+def _links_between_groups(placed: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """Further links (``a``, ``b``) in clusters that hold several groups (``placed``: ``doc_id``, ``bits``, ``cluster``, ``joined``)."""
+    groups = placed.groupBy("cluster", "joined").agg(F.count("*").alias("n"))
+    groups = groups.groupBy("cluster").agg(F.sum("n").alias("n_docs"), F.max(F.struct("n", "joined")).alias("largest")).where("n_docs > largest.n")
+    whole = F.col("n_docs") <= BLOCK_DOCS
+    # Blocks of the largest group follow those of all others and are never compared with each other.
+    groups = groups.select(
+        "cluster", F.col("largest.joined").alias("main"),
+        F.when(whole, 1).otherwise(F.ceil((F.col("n_docs") - F.col("largest.n")) / BLOCK_DOCS)).cast("int").alias("n_rest"),
+        F.when(whole, 0).otherwise(F.ceil(F.col("largest.n") / BLOCK_DOCS)).cast("int").alias("n_main"),
+    )
+    spot, in_main = F.xxhash64("doc_id"), (F.col("joined") == F.col("main")) & (F.col("n_main") > 0)
+    placed = placed.join(groups, "cluster").withColumn("block", F.when(in_main, F.col("n_rest") + F.pmod(spot, F.col("n_main"))).otherwise(F.pmod(spot, F.col("n_rest"))).cast("int"))
+    placed = write_table(placed, new_table_path(docs.sparkSession, "open_clusters"))
+    n_bins = placed.count() // BLOCK_DOCS + 1
+    last = F.when(in_main, F.col("n_rest")).otherwise(F.col("n_rest") + F.col("n_main")) - 1
+    texts = placed.join(docs, "doc_id").withColumn("other", F.explode(F.sequence(F.lit(0), last)))
+    # Small clusters share a task; each pair of blocks of a large one has its own.
+    texts = texts.withColumn("task", F.when(F.col("n_main") == 0, F.pmod(F.xxhash64("cluster"), F.lit(n_bins))).otherwise(
+        F.xxhash64("cluster", F.least("block", "other"), F.greatest("block", "other"))
+    ))
+
+    def compare(rows: pd.DataFrame) -> pd.DataFrame:
+        sets, links = word_sets(pa.array(rows["text"], pa.string()), size), []
+        pair = np.minimum(rows["block"], rows["other"]), np.maximum(rows["block"], rows["other"])
+        for at in rows.groupby([rows["cluster"], *pair]).indices.values():
+            links += _links_in(rows.iloc[at], [sets[i] for i in at], percent)
+        return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
+
+    return texts.select("task", "cluster", "joined", "block", "other", "doc_id", "bits", "text").groupBy("task").applyInPandas(compare, "a long, b long")
+
+
 def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` for every row of ``docs`` (``doc_id``, ``text``).
 
@@ -129,29 +198,13 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80) ->
     # One node for each distinct set: its first document.
     nodes = signed.where("same IS NOT NULL").groupBy("same").agg(F.min_by(F.struct("doc_id", "bands", "bits"), "doc_id").alias("node")).select("same", "node.*")
     nodes = write_table(nodes, new_table_path(spark, "distinct_sets"))
-    buckets = nodes.select("doc_id", F.explode("bands").alias("band"))
-    first = buckets.groupBy("band").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).where("n > 1")
-    candidates = buckets.join(first, "band").where("doc_id <> first").select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
-    clusters = connected_components(candidates).select(F.col("node").alias("doc_id"), F.col("component").alias("cluster"))
-    counted = clusters.groupBy("cluster").agg(F.count("*").alias("n_docs"))
-    blocks = F.ceil(F.col("n_docs") / BLOCK_DOCS).cast("int")
-    placed = clusters.join(counted, "cluster").withColumn("n_blocks", blocks).join(nodes.select("doc_id", "bits"), "doc_id")
-    placed = placed.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("n_blocks")).cast("int"))
-    n_bins = placed.count() // BLOCK_DOCS + 1
-    texts = placed.join(docs.select("doc_id", "text"), "doc_id").withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
-    # Small clusters share a task; each pair of blocks of a large one has its own.
-    texts = texts.withColumn("task", F.when(F.col("n_blocks") == 1, F.pmod(F.xxhash64("cluster"), F.lit(n_bins))).otherwise(
-        F.xxhash64("cluster", F.least("block", "other"), F.greatest("block", "other"))
-    ))
-
-    def compare(rows: pd.DataFrame) -> pd.DataFrame:
-        sets, links = word_sets(pa.array(rows["text"], pa.string()), size), []
-        pair = np.minimum(rows["block"], rows["other"]), np.maximum(rows["block"], rows["other"])
-        for at in rows.groupby([rows["cluster"], *pair]).indices.values():
-            links += _links_in(rows.iloc[at], [sets[i] for i in at], percent)
-        return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
-
-    groups = connected_components(texts.select("task", "cluster", "block", "other", "doc_id", "bits", "text").groupBy("task").applyInPandas(compare, "a long, b long"))
+    texts, hubs = docs.select("doc_id", "text"), write_table(_hubs(nodes), new_table_path(spark, "hubs"))
+    near = write_table(_links_to_hubs(hubs, texts, size, percent), new_table_path(spark, "links_to_hubs"))
+    clusters = connected_components(hubs.select(F.col("doc_id").alias("a"), F.col("hub").alias("b"))).select(F.col("node").alias("doc_id"), F.col("component").alias("cluster"))
+    joined = connected_components(near).select(F.col("node").alias("doc_id"), "component")
+    placed = clusters.join(joined, "doc_id", "left").join(nodes.select("doc_id", "bits"), "doc_id")
+    placed = placed.select("doc_id", "bits", "cluster", F.coalesce("component", "doc_id").alias("joined"))
+    groups = connected_components(near.union(_links_between_groups(placed, texts, size, percent)))
     found = nodes.select("same", F.col("doc_id").alias("node")).join(groups, "node", "left").select("same", F.coalesce("component", "node").alias("component"))
     component = F.coalesce("component", "doc_id")
     return signed.select("doc_id", "n_shingles", "same").join(found, "same", "left").select(

@@ -76,6 +76,28 @@ def test_near_duplicates(docs, empty):
     assert near_duplicates.keep_one_of_each(empty).count() == 0
 
 
+@pytest.mark.parametrize("block_docs", [500, 7])
+def test_near_duplicates_in_clusters_of_many_blocks(spark, monkeypatch, block_docs):
+    monkeypatch.setattr(near_duplicates, "BLOCK_DOCS", block_docs)
+    draw, rows = np.random.default_rng(11), {}
+    for origin in range(2):
+        words = prose(20 + origin, 120).split()
+        for k in range(45):  # copies of copies, so that the first and the last are far apart
+            changed = draw.choice(120, draw.integers(0, 5), replace=False)
+            own = [f"new{origin}x{k}x{i}" if i in changed else w for i, w in enumerate(words)]
+            words = own if k % 3 == 0 else words
+            rows[len(rows) * 7 % 90] = " ".join(own)
+    sets = {i: {tuple(t.lower().split()[k : k + 5]) for k in range(116)} for i, t in rows.items()}
+    group = {i: i for i in rows}
+    for i in sorted(rows):
+        for j in sorted(rows):
+            if group[i] != group[j] and 100 * len(sets[i] & sets[j]) >= 80 * len(sets[i] | sets[j]):
+                low, high = sorted((group[i], group[j]))
+                group = {k: low if g == high else g for k, g in group.items()}
+    found = near_duplicates.near_duplicate_groups(spark.createDataFrame([*rows.items()], "doc_id long, text string"))
+    assert {r.doc_id: r.component_id for r in found.collect()} == group and 2 < len({*group.values()}) < 60
+
+
 def test_components(spark):
     links = [(5, 4), (4, 9), (9, 2), (7, 8), (8, 8), (30, 31), (31, 32), (32, 33), (33, 34), (34, 29)]
     got = dict(map(tuple, components.connected_components(spark.createDataFrame(links, "a long, b long")).collect()))
