@@ -198,7 +198,10 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80) ->
     # One node for each distinct set: its first document.
     nodes = signed.where("same IS NOT NULL").groupBy("same").agg(F.min_by(F.struct("doc_id", "bands", "bits"), "doc_id").alias("node")).select("same", "node.*")
     nodes = write_table(nodes, new_table_path(spark, "distinct_sets"))
-    texts, hubs = docs.select("doc_id", "text"), write_table(_hubs(nodes), new_table_path(spark, "hubs"))
+    hubs = write_table(_hubs(nodes), new_table_path(spark, "hubs"))
+    # Only candidates are compared, so the texts of the corpus are shuffled once and those of candidates kept.
+    candidates = hubs.select("doc_id").union(hubs.select("hub")).distinct()
+    texts = write_table(docs.select("doc_id", "text").join(candidates, "doc_id", "left_semi"), new_table_path(spark, "candidate_texts"))
     near = write_table(_links_to_hubs(hubs, texts, size, percent), new_table_path(spark, "links_to_hubs"))
     clusters = connected_components(hubs.select(F.col("doc_id").alias("a"), F.col("hub").alias("b"))).select(F.col("node").alias("doc_id"), F.col("component").alias("cluster"))
     joined = connected_components(near).select(F.col("node").alias("doc_id"), "component")
