@@ -2,8 +2,8 @@
 
 The filter stores no n-grams. One that came c times is entered under the levels 1 to 1 + log2(c), so probing
 level after level until one is missing gives its rough count. Pairs of words are interpolated with single
-words to give each word a probability. The filter takes 12 bits an entry and at most ``MAX_FILTER_BYTES``;
-that bounds what is sent to each worker, and beyond it more probes err.
+words to give each word a probability. The filter takes 12 bits an entry, however many there are. It is cut
+into groups of at most ``MAX_FILTER_BYTES``; a worker loads one after the other and adds up the counts found.
 
 The plain score beside it needs exact word counts. The most frequent words, at most ``MAX_COMMON_WORDS``,
 are looked up where texts are read; all rarer ones are joined, and none of these is a large key.
@@ -26,11 +26,11 @@ from netpulse.sources.tables import table
 U = np.uint64
 LEVEL_STEP = 0x9E3779B97F4A7C15
 START, END = U(0x5BD1E9955BD1E995), U(0x1B873593CC9E2D51)
-MAX_FILTER_BYTES, BITS_PER_ENTRY, PROBES = 256 << 20, 12, 4
+MAX_FILTER_BYTES, BITS_PER_ENTRY, PROBES = 64 << 20, 12, 4
 MAX_COMMON_WORDS = 1 << 21
 SHARD_BYTES = 16 << 20
-# Pairs seen once are left to the single words.
-MIN_PAIR_COUNT = 2
+# Texts probed at once. With several groups, larger pieces load each group less often.
+PIECE_BYTES, LARGE_PIECE_BYTES = 4 << 20, 16 << 20
 PAIR_SHARE = 0.3
 
 
@@ -75,39 +75,49 @@ def _sum(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return grams[first], np.add.reduceat(n, first)
 
 
-def _build(n_shards: int):
+def _build(rows: pd.DataFrame) -> pd.DataFrame:
     """One shard's part of the filter, and its words with their exact counts."""
-    def build(rows: pd.DataFrame) -> pd.DataFrame:
-        words, n_words = _sum(rows[rows["kind"] == 0])
-        pairs, n_pairs = _sum(rows[rows["kind"] == 1])
-        often = n_pairs >= MIN_PAIR_COUNT
-        grams, levels = np.concatenate([words, pairs[often]]), 1 + np.log2(np.concatenate([n_words, n_pairs[often]])).astype(np.int64)
-        n_bits = int(min(levels.sum() * BITS_PER_ENTRY, 8 * MAX_FILTER_BYTES // n_shards)) // 8 * 8 + 8
-        bits = np.zeros(n_bits, bool)
-        for level in range(1, int(levels.max()) + 1):
-            key = mix(grams[levels >= level] + U(level * LEVEL_STEP % 2**64))
-            for _ in range(PROBES):
-                bits[(key % U(n_bits)).astype(np.int64)] = True
-                key = mix(key + U(1))
-        part = pd.DataFrame({"shard": rows["shard"].iloc[:1].to_numpy(), "bits": [np.packbits(bits, bitorder="little").tobytes()], "word": [None], "n": [None]})
-        own = pd.DataFrame({"shard": None, "bits": None, "word": words.view(np.int64), "n": n_words})
-        return pd.concat([part.astype({"word": "Int64", "n": "Int64", "shard": "Int64"}), own.astype({"shard": "Int64", "word": "Int64", "n": "Int64"})])
-    return build
+    words, n_words = _sum(rows[rows["kind"] == 0])
+    pairs, n_pairs = _sum(rows[rows["kind"] == 1])
+    grams, levels = np.concatenate([words, pairs]), 1 + np.log2(np.concatenate([n_words, n_pairs])).astype(np.int64)
+    n_bits = int(levels.sum() * BITS_PER_ENTRY) // 8 * 8 + 8
+    bits = np.zeros(n_bits, bool)
+    for level in range(1, int(levels.max()) + 1):
+        key = mix(grams[levels >= level] + U(level * LEVEL_STEP % 2**64))
+        for _ in range(PROBES):
+            bits[(key % U(n_bits)).astype(np.int64)] = True
+            key = mix(key + U(1))
+    part = pd.DataFrame({"shard": rows["shard"].iloc[:1].to_numpy(), "bits": [np.packbits(bits, bitorder="little").tobytes()], "word": [None], "n": [None]})
+    own = pd.DataFrame({"shard": None, "bits": None, "word": words.view(np.int64), "n": n_words})
+    return pd.concat([part.astype({"word": "Int64", "n": "Int64", "shard": "Int64"}), own.astype({"shard": "Int64", "word": "Int64", "n": "Int64"})])
+
+
+def _groups(built: DataFrame):
+    """The filter's parts by shard, in groups of at most ``MAX_FILTER_BYTES``; a larger part stands alone."""
+    group, size = {}, 0
+    for r in built.where("bits IS NOT NULL").select("shard", "bits").toLocalIterator():
+        if group and size + len(r["bits"]) > MAX_FILTER_BYTES:
+            yield group
+            group, size = {}, 0
+        group[r["shard"]] = bytes(r["bits"])
+        size += len(r["bits"])
+    yield group
 
 
 class CountFilter:
-    """Rough counts of n-grams from the filter's parts."""
+    """Rough counts of n-grams from some of the filter's parts; n-grams of other parts have none."""
 
     def __init__(self, filter_parts: dict[int, bytes], n_shards: int):
-        sizes = np.array([len(filter_parts.get(s, b"\0")) for s in range(n_shards)])
-        self.bits = np.frombuffer(b"".join(filter_parts.get(s, b"\0") for s in range(n_shards)), np.uint8)
+        sizes = np.array([len(filter_parts.get(s, b"")) for s in range(n_shards)])
+        self.bits = np.frombuffer(b"".join(filter_parts.get(s, b"") for s in range(n_shards)), np.uint8)
         self.n_bits, self.first = (sizes * 8).astype(U), (np.cumsum(sizes) - sizes) * 8
 
     def counts(self, grams: np.ndarray) -> np.ndarray:
         """0, or the middle of the range of counts that the highest level stands for."""
-        levels, left, level = np.zeros(len(grams), np.int64), np.arange(len(grams)), 0
+        levels, level = np.zeros(len(grams), np.int64), 0
         shard = _shard(grams, len(self.n_bits))
         first, n_bits = self.first[shard], self.n_bits[shard]
+        left = np.flatnonzero(n_bits)
         while len(left) and level < 64:
             level += 1
             key = mix(grams[left] + U(level * LEVEL_STEP % 2**64))
@@ -132,7 +142,7 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     size = training.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n_shards = size // SHARD_BYTES + 1
     counted = training.select("text").mapInArrow(_count(n_shards), "shard int, kind int, grams binary, n binary")
-    built = counted.groupBy("shard").applyInPandas(_build(n_shards), "shard long, bits binary, word long, n long")
+    built = counted.groupBy("shard").applyInPandas(_build, "shard long, bits binary, word long, n long")
     built = write_table(built, new_table_path(spark, "word_counts"))
     words = built.where("word IS NOT NULL").select("word", "n")
     # Counts that many words have are few, so this table stays small.
@@ -147,30 +157,38 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     common = words.where(F.col("n") >= least).toArrow()
     keys, exact_counts = (common[c].to_numpy().astype(np.int64) for c in ("word", "n"))
     order = np.argsort(keys.view(U))
-    filter_parts = built.where("bits IS NOT NULL").select("shard", "bits").toArrow().to_pydict()
-    sent = spark.sparkContext.broadcast((
-        dict(zip(filter_parts["shard"], filter_parts["bits"])), keys.view(U)[order], exact_counts[order].astype(np.uint32),
-    ))
-    del common, keys, exact_counts, order, filter_parts
+    sent = spark.sparkContext.broadcast((keys.view(U)[order], exact_counts[order].astype(np.uint32)))
+    del common, keys, exact_counts, order
+    groups = [spark.sparkContext.broadcast(group) for group in _groups(built)]
+    piece_bytes = PIECE_BYTES if len(groups) == 1 else LARGE_PIECE_BYTES
     all_words, ready = total + n_distinct + 1, {}
 
+    def rough_counts(grams: np.ndarray) -> np.ndarray:
+        if len(groups) == 1:
+            return (ready.get("counts") or ready.setdefault("counts", CountFilter(groups[0].value, n_shards))).counts(grams)
+        found = np.zeros(len(grams))
+        for group in groups:
+            found += CountFilter(group.value, n_shards).counts(grams)
+            del group._value  # or the worker would end up with the whole filter in memory
+        return found
+
     @F.arrow_udf("n_tokens long, n_known long, known double, score double, rare array<long>")
     def scored(texts: pa.Array) -> pa.Array:
-        counts = ready.get("counts") or ready.setdefault("counts", CountFilter(sent.value[0], n_shards))
-        _, known_words, known_counts = sent.value
+        known_words, known_counts = sent.value
         data, offsets = utf8(texts)
         columns = [[] for _ in range(5)]
-        for a, b in parts(offsets, 4 << 20):
+        for a, b in parts(offsets, piece_bytes):
             found, pairs, at = tokens(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a])
             word, place = np.unique(found, return_inverse=True)
             spot = np.minimum(np.searchsorted(known_words, word), max(len(known_words) - 1, 0))
             exact = np.where(known_words[spot] == word, known_counts[spot], 0).astype(np.int64) if len(known_words) else np.zeros(len(word), np.int64)
-            rough = counts.counts(word)[place]
             pair, pair_place = np.unique(pairs, return_inverse=True)
+            rough, rough_pairs = np.split(rough_counts(np.concatenate([word, pair])), [len(word)])
+            rough = rough[place]
             # The first word of a text follows the start, which comes as often as the end.
             before = np.concatenate([[0.0], rough[:-1]])
             before[at[:-1]] = rough[at[1:] - 1]
-            together = np.minimum(counts.counts(pair)[pair_place], before)
+            together = np.minimum(rough_pairs[pair_place], before)
             share = np.where(before > 0, PAIR_SHARE, 0.0)
             chance = share * together / np.maximum(before, 1) + (1 - share) * (rough + 1) / all_words
             n_exact = exact[place]

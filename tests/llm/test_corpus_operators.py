@@ -171,6 +171,26 @@ def test_language_model_counts(docs, texts):
         assert r.base_score == pytest.approx(sum(np.log10((counts[w] + 1) / (n + distinct + 1)) for w in found)) and r.score < 0
 
 
+@pytest.mark.parametrize("filter_bytes", [1 << 26, 4000])
+def test_language_model_knows_every_pair(spark, monkeypatch, filter_bytes):
+    monkeypatch.setattr(language_model, "SHARD_BYTES", 5000)
+    monkeypatch.setattr(language_model, "MAX_FILTER_BYTES", filter_bytes)
+    rows = {i: prose(100 + i, 150) for i in range(40)}
+    found = {i: [w.decode() for w in t.encode().translate(SMALL).split()] + [None] for i, t in rows.items()}
+    trained = {i: w for i, w in found.items() if i % 4}
+    words = collections.Counter(w for own in trained.values() for w in own)
+    pairs = collections.Counter(p for own in trained.values() for p in zip(["", *own], own))
+    rough = lambda n: 1.5 * 2 ** int(np.log2(n)) - 0.5 if n else 0
+    docs = spark.createDataFrame([*rows.items()], "doc_id long, text string")
+    for r in language_model.score_texts(docs, docs.where("doc_id % 4 > 0")).collect():
+        want, own = 0, found[r.doc_id]
+        for before, word in zip(["", *own], own):
+            n = rough(words[before or None])
+            share = 0.3 if n else 0
+            want += np.log10(share * min(rough(pairs[before, word]), n) / max(n, 1) + (1 - share) * (rough(words[word]) + 1) / (words.total() + len(words) + 1))
+        assert r.score == pytest.approx(want, rel=0.02)
+
+
 def test_exact_search_with_equal_vectors(spark):
     draw = np.random.default_rng(5)
     rows = {i: draw.normal(size=6).round(1).tolist() for i in range(120)} | {i: [0.5] * 6 for i in range(120, 160)}
