@@ -5,55 +5,63 @@ i-th block of a source with share w may run from its release at i / w and must b
 at (i + 1) / w. Running the released block with the earliest deadline in each slot keeps every source
 within one block of its target at any time (proportional fairness).
 
-Shares are multiples of 1 / ``SLOTS``, so the schedule repeats every ``SLOTS`` slots, and only that one
-period is worked out, as a SQL expression over one row. All documents then get their slot by arithmetic
-and one join with the period.
+One slot depends on those before it, so the schedule is worked out in one place, block by block, and
+written as a table in parts. Only one entry per source is kept meanwhile. All documents then get their
+slot by a join with that table.
 """
 
 from __future__ import annotations
 
+import heapq
+from collections.abc import Iterator
+from fractions import Fraction
+from itertools import islice
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F, Window
 
+from netpulse.session import new_table_path, write_table
 from netpulse.sources.tables import table
 
-SLOTS = 1000
 # Sources beyond the largest ones share one component of the mixture.
 MAX_COMPONENTS = 100
 OTHERS = "(other sources)"
+WRITTEN_BLOCKS = 1 << 20
+SCHEDULE = pa.schema([("component", pa.string()), *[(c, pa.int64()) for c in ("block", "slot", "release", "deadline")]])
+
 
+def schedule(blocks: dict[str, int], weights: dict[str, float]) -> Iterator[tuple[str, int, int, int, int]]:
+    """``component``, ``block``, ``slot``, ``release`` and ``deadline`` of every block, slot by slot.
 
-def quotas(weights: dict[str, float]) -> dict[str, int]:
-    """Slots of each component in a period: at least one, and ``SLOTS`` in all."""
-    total = sum(weights.values())
-    exact = {k: w / total * (SLOTS - len(weights)) for k, w in weights.items()}
-    given = {k: 1 + int(x) for k, x in exact.items()}
-    for k in sorted(exact, key=lambda k: (int(exact[k]) - exact[k], k))[: SLOTS - sum(given.values())]:
-        given[k] += 1
-    return given
-
-
-def period(spark: SparkSession, given: dict[str, int]) -> DataFrame:
-    """The schedule of one period: ``component``, ``turn`` (from 0 within it), ``slot``, ``release`` and ``deadline``."""
-    names, counts = zip(*sorted(given.items()))
-    # The one row comes from a range, whose 0 keeps the planner from working the schedule out by itself.
-    run = f"""
-        SELECT posexplode(aggregate(
-            sequence(0, {SLOTS - 1}),
-            named_struct('done', array_repeat(0, size(quota)), 'order', CAST(array() AS array<int>)),
-            (state, slot) -> aggregate(
-                array(array_min(filter(
-                    transform(quota, (q, i) -> struct((state.done[i] + 1) * {SLOTS} / q AS deadline, i AS i, floor(state.done[i] * {SLOTS} / q) AS release)),
-                    x -> x.release <= slot AND state.done[x.i] < quota[x.i])).i),
-                state,
-                (s, next) -> named_struct('done', transform(s.done, (n, i) -> n + int(i = next)), 'order', s.order || array(next))),
-            state -> state.order)) AS (slot, i), quota, names
-        FROM (SELECT transform(array({", ".join(map(str, counts))}), q -> q + int(id)) AS quota, :names AS names FROM range(1))"""
-    turns = Window.partitionBy("i").orderBy("slot")
-    step = spark.sql(run, {"names": F.array(*map(F.lit, names))}).select("slot", F.expr("names[i]").alias("component"), F.expr("quota[i]").alias("quota"), (F.row_number().over(turns) - 1).alias("turn"))
-    return step.withColumns({
-        "release": F.floor(F.col("turn") * SLOTS / F.col("quota")),
-        "deadline": F.ceil((F.col("turn") + 1) * SLOTS / F.col("quota")),
-    })
+    ``blocks`` has the number of blocks of each component; one without blocks leaves its slots empty.
+    """
+    # Whole numbers in the same proportions, so that no release or deadline is rounded the wrong way.
+    unit = max((Fraction(w).denominator for w in weights.values()), default=1)
+    parts = {k: int(Fraction(w) * unit) for k, w in weights.items()}
+    whole = sum(parts.values())
+    waiting, ready, slot = [(0, k, 0) for k in sorted(blocks) if blocks[k]], [], 0
+    while waiting or ready:
+        if not ready:
+            slot = max(slot, waiting[0][0])
+        while waiting and waiting[0][0] <= slot:
+            release, k, block = heapq.heappop(waiting)
+            heapq.heappush(ready, (-(-(block + 1) * whole // parts[k]), k, block, release))
+        deadline, k, block, release = heapq.heappop(ready)
+        yield k, block, slot, release, deadline
+        if block + 1 < blocks[k]:
+            heapq.heappush(waiting, ((block + 1) * whole // parts[k], k, block + 1))
+        slot += 1
+
+
+def written_schedule(spark: SparkSession, blocks: dict[str, int], weights: dict[str, float]) -> DataFrame:
+    """The schedule as a table; an empty one without blocks."""
+    path, rows = new_table_path(spark, "mixture_schedule"), schedule(blocks, weights)
+    part = list(islice(rows, WRITTEN_BLOCKS))
+    while True:
+        columns = zip(*part) if part else [[]] * len(SCHEDULE)
+        written = write_table(spark.createDataFrame(pa.table([*map(list, columns)], schema=SCHEDULE)), path, "append")
+        if not (part := list(islice(rows, WRITTEN_BLOCKS))):
+            return written
 
 
 def mix(docs: DataFrame, weights: dict[str, float] | None = None, block_rows: int = 64, flatten: float = 0.5) -> DataFrame:
@@ -75,27 +83,24 @@ def mix(docs: DataFrame, weights: dict[str, float] | None = None, block_rows: in
         weights |= {OTHERS: rest**flatten} if rest or not sizes else {OTHERS: min(weights.values())}
     else:
         weights = weights | {OTHERS: min(weights.values())}
-    if min(weights.values()) <= 0 and total or len(weights) > SLOTS // 2:
-        raise ValueError(f"weights must be positive, and at most {SLOTS // 2}")
-    given = quotas({k: max(w, 1e-9) for k, w in weights.items()})
+    if min(weights.values()) <= 0 and total:
+        raise ValueError("weights must be positive")
     # A large source is numbered in parts by hash, each on its own; the parts' sizes then give the offsets.
     n_parts = int(total**0.5) + 1
     spot = F.xxhash64("doc_id")
-    step = docs.withColumns({"component": F.when(source.isin([k for k in given if k != OTHERS]), source).otherwise(OTHERS), "mix_part": F.pmod(spot, F.lit(n_parts)), "mix_spot": spot})
+    step = docs.withColumns({"component": F.when(source.isin([k for k in weights if k != OTHERS]), source).otherwise(OTHERS), "mix_part": F.pmod(spot, F.lit(n_parts)), "mix_spot": spot})
     counts = step.groupBy("component", "mix_part").agg(F.count("*").alias("n"))
     before = Window.partitionBy("component").orderBy("mix_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("component", "mix_part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("mix_before"))
     own = Window.partitionBy("component", "mix_part").orderBy("mix_spot", "doc_id")
     number = F.col("mix_before") + F.row_number().over(own) - 1
-    quota = F.create_map(*[F.lit(x) for item in sorted(given.items()) for x in item])
-    step = step.join(offsets, ["component", "mix_part"]).withColumn("mix_number", number).withColumns({"block": F.floor(F.col("mix_number") / block_rows), "mix_quota": quota[F.col("component")]})
-    step = step.withColumns({"turn": F.pmod("block", "mix_quota").cast("int"), "mix_period": F.floor(F.col("block") / F.col("mix_quota")) * SLOTS})
-    turns = period(spark, given)
-    one = spark.createDataFrame(turns.collect(), turns.schema).select("component", "turn", F.col("slot").alias("one_slot"), F.col("release").alias("one_release"), F.col("deadline").alias("one_deadline"))
-    # The period has SLOTS rows, whatever the data.
-    return step.join(F.broadcast(one), ["component", "turn"]).select(
+    step = step.join(offsets, ["component", "mix_part"]).withColumn("mix_number", number).withColumn("block", F.floor(F.col("mix_number") / block_rows))
+    blocks = {r["component"]: -(-r["n"] // block_rows) for r in counts.groupBy("component").agg(F.sum("n").alias("n")).collect()}
+    weights = {k: float(w) for k, w in weights.items() if k != OTHERS or k in blocks}
+    one = written_schedule(spark, blocks, weights).select("component", "block", *[F.col(c).alias(f"one_{c}") for c in ("slot", "release", "deadline")])
+    return step.join(one, ["component", "block"]).select(
         *[docs[c] for c in docs.columns if c.lower() not in ADDED], "component", "block",
-        *[(F.col("mix_period") + F.col(f"one_{c}")).alias(c) for c in ("slot", "release", "deadline")],
+        *[F.col(f"one_{c}").alias(c) for c in ("slot", "release", "deadline")],
         F.pmod("mix_number", F.lit(block_rows)).alias("block_row"),
     )
 

@@ -121,7 +121,7 @@ def test_every_source_stays_within_a_block_of_its_share(spark, empty):
     rows = spark.range(6000).selectExpr("id AS doc_id", "CASE WHEN id % 3 = 0 THEN 'a' WHEN id % 3 = 1 THEN 'b' END AS source")
     got = source_mixing.mix(rows, {"a": 6.0, "": 3.0}, block_rows=10).select("doc_id", "component", "slot", "block_row").collect()
     assert len({r.doc_id for r in got}) == 6000 == len({(r.slot, r.block_row) for r in got})
-    share = {k: v / source_mixing.SLOTS for k, v in source_mixing.quotas({"a": 6.0, "": 3.0, source_mixing.OTHERS: 3.0}).items()}
+    share = {"a": 0.5, "": 0.25}
     order = {r.slot: r.component for r in got}
     for name in ("a", ""):
         done = np.cumsum([order.get(t) == name for t in range(300)])
@@ -129,6 +129,22 @@ def test_every_source_stays_within_a_block_of_its_share(spark, empty):
     assert source_mixing.in_mixed_order(empty).columns == empty.columns and source_mixing.in_mixed_order(empty).count() == 0
 
 
+def deviation(rows, shares, slots):
+    """By how many blocks a source is off its share, at most, in the first slots."""
+    order = {r.slot: r.source for r in rows}
+    at = np.arange(1, slots + 1)
+    return max(np.abs(np.cumsum([order.get(t) == k for t in range(slots)]) - share * at).max() for k, share in shares.items())
+
+
+def test_unequal_weights_are_kept_exactly(spark):
+    weights = {"large": 0.9} | {f"small{i}": 0.1 / 50 for i in range(50)}
+    rows = spark.range(3000).selectExpr("id AS doc_id", "CASE WHEN id < 2700 THEN 'large' ELSE concat('small', id % 50) END AS source")
+    # Rows in proportion to the weights, so that no source runs out early.
+    got = source_mixing.mix(rows, block_rows=1, flatten=1.0).select("source", "slot", "release", "deadline").collect()
+    assert all(r.release <= r.slot < r.deadline for r in got) and len(got) == 3000
+    assert deviation(got, weights, 2500) < 1
+
+
 def test_tokens_round_trip(docs, texts):
     tokens = byte_bpe.read_ranks(byte_bpe.default_ranks())
     encoded = byte_bpe.encode(docs, with_offsets=True)
