@@ -23,9 +23,6 @@ from pyspark.sql import DataFrame, SparkSession, functions as F, Window
 from netpulse.session import new_table_path, write_table
 from netpulse.sources.tables import table
 
-# Sources beyond the largest ones share one component of the mixture.
-MAX_COMPONENTS = 100
-OTHERS = "(other sources)"
 WRITTEN_BLOCKS = 1 << 20
 SCHEDULE = pa.schema([("component", pa.string()), *[(c, pa.int64()) for c in ("block", "slot", "release", "deadline")]])
 
@@ -33,7 +30,7 @@ SCHEDULE = pa.schema([("component", pa.string()), *[(c, pa.int64()) for c in ("b
 def schedule(blocks: dict[str, int], weights: dict[str, float]) -> Iterator[tuple[str, int, int, int, int]]:
     """``component``, ``block``, ``slot``, ``release`` and ``deadline`` of every block, slot by slot.
 
-    ``blocks`` has the number of blocks of each component; one without blocks leaves its slots empty.
+    ``blocks`` has the number of blocks of each source; one without blocks leaves its slots empty.
     """
     # Whole numbers in the same proportions, so that no release or deadline is rounded the wrong way.
     unit = max((Fraction(w).denominator for w in weights.values()), default=1)
@@ -68,35 +65,32 @@ def mix(docs: DataFrame, weights: dict[str, float] | None = None, block_rows: in
     """Add ``component``, ``block``, ``slot``, ``release``, ``deadline`` and ``block_row`` to every row of ``docs``.
 
     Reading the rows by (slot, block_row) gives the mixture. ``weights`` names sources and their relative
-    weights (positive); all other sources share one component, which gets the smallest weight given.
+    weights (positive); all other sources together get the smallest weight given, divided as without
+    ``weights``. Every source is scheduled by its own weight, and ``component`` is its name.
     Without ``weights``, a source weighs its number of rows to the power ``flatten``, so small sources come
     more often than their size says. No row is dropped or repeated: once a source has run out, its slots
     are empty and the others go on in their proportions. A null source counts as an empty name. The order
     within a source is a fixed shuffle by ``doc_id``; rows that share it keep together. An empty table stays empty.
     """
     spark, source = docs.sparkSession, F.coalesce("source", F.lit(""))
-    sizes = {r["source"]: r["n"] for r in docs.groupBy(source.alias("source")).agg(F.count("*").alias("n")).orderBy(F.desc("n"), "source").limit(MAX_COMPONENTS).collect()}
-    total = docs.count()
-    if weights is None:
-        weights = {k: n**flatten for k, n in sizes.items()}
-        rest = total - sum(sizes.values())
-        weights |= {OTHERS: rest**flatten} if rest or not sizes else {OTHERS: min(weights.values())}
-    else:
-        weights = weights | {OTHERS: min(weights.values())}
-    if min(weights.values()) <= 0 and total:
+    sizes = {r["source"]: r["n"] for r in docs.groupBy(source.alias("source")).agg(F.count("*").alias("n")).collect()}
+    given, own_weights = weights or {}, {k: float(n**flatten) for k, n in sizes.items()}
+    if given and min(given.values()) <= 0:
         raise ValueError("weights must be positive")
+    rest = {k: w for k, w in own_weights.items() if k not in given}
+    scale = min(given.values()) / sum(rest.values()) if given and rest else 1.0
+    weights = {k: float(w) for k, w in given.items()} | {k: w * scale for k, w in rest.items()}
     # A large source is numbered in parts by hash, each on its own; the parts' sizes then give the offsets.
-    n_parts = int(total**0.5) + 1
+    n_parts = int(sum(sizes.values()) ** 0.5) + 1
     spot = F.xxhash64("doc_id")
-    step = docs.withColumns({"component": F.when(source.isin([k for k in weights if k != OTHERS]), source).otherwise(OTHERS), "mix_part": F.pmod(spot, F.lit(n_parts)), "mix_spot": spot})
+    step = docs.withColumns({"component": source, "mix_part": F.pmod(spot, F.lit(n_parts)), "mix_spot": spot})
     counts = step.groupBy("component", "mix_part").agg(F.count("*").alias("n"))
     before = Window.partitionBy("component").orderBy("mix_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("component", "mix_part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("mix_before"))
     own = Window.partitionBy("component", "mix_part").orderBy("mix_spot", "doc_id")
     number = F.col("mix_before") + F.row_number().over(own) - 1
     step = step.join(offsets, ["component", "mix_part"]).withColumn("mix_number", number).withColumn("block", F.floor(F.col("mix_number") / block_rows))
-    blocks = {r["component"]: -(-r["n"] // block_rows) for r in counts.groupBy("component").agg(F.sum("n").alias("n")).collect()}
-    weights = {k: float(w) for k, w in weights.items() if k != OTHERS or k in blocks}
+    blocks = {k: -(-n // block_rows) for k, n in sizes.items()}
     one = written_schedule(spark, blocks, weights).select("component", "block", *[F.col(c).alias(f"one_{c}") for c in ("slot", "release", "deadline")])
     return step.join(one, ["component", "block"]).select(
         *[docs[c] for c in docs.columns if c.lower() not in ADDED], "component", "block",

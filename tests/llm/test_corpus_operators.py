@@ -145,6 +145,15 @@ def test_unequal_weights_are_kept_exactly(spark):
     assert deviation(got, weights, 2500) < 1
 
 
+@pytest.mark.parametrize("weights", [None, {"s7": 1.0}])
+def test_every_source_has_its_own_share(spark, weights):
+    rows = spark.range(3000).selectExpr("id AS doc_id", "concat('s', id % 300) AS source")
+    got = source_mixing.mix(rows, weights, block_rows=1).select("component", "source", "slot", "release", "deadline").collect()
+    assert all(r.release <= r.slot < r.deadline and r.component == r.source for r in got) and len(got) == 3000
+    shares = {f"s{i}": 1 / 300 if weights is None else 0.5 / 299 for i in range(300)} | ({"s7": 0.5} if weights else {})
+    assert deviation(got, {k: v for k, v in shares.items() if k != "s7" or not weights}, 2900) < 1 + 1e-9
+
+
 def test_tokens_round_trip(docs, texts):
     tokens = byte_bpe.read_ranks(byte_bpe.default_ranks())
     encoded = byte_bpe.encode(docs, with_offsets=True)
