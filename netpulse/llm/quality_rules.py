@@ -1,10 +1,11 @@
 """Rule-based document filter: basic counts, then divergence from how each language is usually written.
 
-Two histograms describe a document: its characters by class, and its words by common function word.
+Two histograms describe a document: its characters by class, and its words by common function word, with
+one bin for all other words, so that a text without function words is far from every language.
 A reference per language is the mean histogram of the corpus's documents in that language. A document
 whose Jensen-Shannon distance to every reference is large is written unlike any of them (tables, markup,
-capitals, symbol noise) and is rejected. Histograms of short texts are noise, so each distance counts
-only from a minimum length on.
+capitals, symbol noise) and is rejected. Histograms of short texts are noise, so the distance by characters
+counts only from a minimum length on, and the one by words may be larger the fewer words there are.
 
 Everything is built from column expressions. The references are a few hundred numbers, whatever the
 size of the corpus, and enter the second pass as literals.
@@ -36,14 +37,19 @@ COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 @dataclass(frozen=True)
 class Rules:
-    """Limits of the filter. Distances lie between 0 (alike) and 1 (nothing in common)."""
+    """Limits of the filter. Distances lie between 0 (alike) and 1 (nothing in common).
+
+    The square of the distance by function words may exceed that of its limit by ``common_noise`` over the
+    number of words. References are built from texts with at least ``min_common_words`` function words.
+    """
 
     min_words: int = 50
     max_repeated_percent: int = 50
     min_class_chars: int = 200
     max_class_distance: float = 0.22
     min_common_words: int = 60
-    max_common_distance: float = 0.75
+    max_common_distance: float = 0.22
+    common_noise: float = 3.0
 
 
 def measure(docs: DataFrame) -> DataFrame:
@@ -52,7 +58,8 @@ def measure(docs: DataFrame) -> DataFrame:
     ``n_repeat_words`` counts the words that lie in a three-word window found at least twice in the
     text, each word once; windows are compared by a 64-bit hash. Null and empty texts have zeros.
     ``class_shares`` lists the shares of upper-case letters, digits, stops, other marks, white space,
-    characters beyond ASCII and the rest; ``common_shares`` the share of each function word found.
+    characters beyond ASCII and the rest; ``common_shares`` the share of each function word found among all
+    words, and that of all other words under an empty name.
     """
     text = whole("text")
     lines = F.filter(F.split(text, "\n"), lambda line: F.btrim(line, F.lit(SPACES)) != "")
@@ -90,7 +97,8 @@ def measure(docs: DataFrame) -> DataFrame:
     return step.withColumns({
         "n_repeat_words": F.expr("aggregate(transform(_starts, (s, i) -> least(3, coalesce(get(_starts, i + 1) - s, 3))), 0L, (a, b) -> a + b)"),
         "class_shares": F.transform(F.concat("_classes", F.array(rest)), lambda n: n / F.greatest(F.col("n_chars_all"), F.lit(1))),
-        "common_shares": F.expr("transform(slice(_first, 1, size(_first) - 1), (s, i) -> struct(_found[s] AS word, (_first[i + 1] - s) / size(_found) AS share))"),
+        "common_shares": F.expr("transform(slice(_first, 1, size(_first) - 1), (s, i) -> struct(_found[s] AS word, (_first[i + 1] - s) / n_words AS share))"
+                                " || array(struct('' AS word, (n_words - size(_found)) / greatest(n_words, 1) AS share))"),
         "n_common": F.size("_found"),
     }).drop("_starts", "_classes", "_first", "_found")
 
@@ -147,13 +155,13 @@ def judge(measured: DataFrame, references: dict, rules: Rules = Rules()) -> Data
 
     A text fails the basic rules with fewer than ``min_words`` words or with over
     ``max_repeated_percent`` percent of its words repeated; null and empty texts therefore fail.
-    A distance beyond its limit rejects a text that is long enough for it.
+    A distance beyond its limit, which depends on the text's length, rejects a text.
     """
     failed = (F.col("n_words") < rules.min_words) | (100 * F.col("n_repeat_words") > rules.max_repeated_percent * F.col("n_words"))
     strange = F.coalesce(
         (F.col("n_chars_all") >= rules.min_class_chars) & (F.col("class_distance") > rules.max_class_distance), F.lit(False)
     ) | F.coalesce(
-        (F.col("n_common") >= rules.min_common_words) & (F.col("common_distance") > rules.max_common_distance), F.lit(False)
+        F.pow("common_distance", F.lit(2)) > rules.max_common_distance**2 + rules.common_noise / F.greatest("n_words", F.lit(1)), F.lit(False)
     )
     return with_distances(measured, references).withColumns({"base_failed": failed, "kept": ~failed & ~strange})
 

@@ -59,6 +59,15 @@ def test_filter_keeps_columns(docs, empty):
     assert quality_rules.keep_good(empty).count() == 0
 
 
+def test_filter_rejects_texts_without_function_words(spark):
+    draw, common = np.random.default_rng(8), quality_rules.COMMON_WORDS["en"].split()
+    def text(share):  # made-up words of small letters, and function words among them
+        return " ".join(draw.choice(common) if draw.random() < share else "".join(draw.choice(list("abcdefgh"), 5)) for _ in range(400))
+    rows = [(i, text(0.0 if i % 10 == 0 else 0.3), "en") for i in range(40)]
+    kept = quality_rules.keep_good(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert {r.doc_id for r in kept.collect()} == {i for i in range(40) if i % 10}
+
+
 @pytest.mark.parametrize("index_bytes", [1 << 20, 0])
 def test_frequent_lines(docs, texts, index_bytes):
     got = {r.doc_id: (r.text, r.n_lines, r.n_dropped) for r in line_dedup.drop_frequent_lines(docs, 3, index_bytes).collect()}
