@@ -7,15 +7,18 @@ its run of equal beginnings. This is worked out in parts that never separate equ
 1. Windows of ``LENGTH`` bytes are grouped by the smallest hash among the short grams inside them. A stretch
    of consecutive starts with the same smallest gram is a region. Only the hashes of regions are shuffled.
 2. A region whose whole text came earlier is a repeat. What is left are regions that share their gram but
-   not all their text: the edges of repeated passages. Only their bytes travel.
-3. Among those, suffixes are ordered by a hash of their first ``LENGTH`` bytes and then by position.
+   not all their text: the edges of repeated passages.
+3. Among those, suffixes are dealt out by a hash of their first ``LENGTH`` bytes and ordered by position.
 
-Every task that reads texts sends a region's text at most once, so a passage that many documents share
-makes no large group. Beginnings are compared by 64-bit hashes.
+Every batch of texts sends a region's text, a gram shared by different regions, and a suffix's beginning
+at most once each. So neither a passage that many documents share nor a short footer in ever new
+surroundings makes a large group. Beginnings are compared by 64-bit hashes.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -29,6 +32,10 @@ from netpulse.sources.tables import table
 LENGTH = 100
 GRAM = 28
 SHARD_BYTES = 16 << 20
+SHARD_SUFFIXES = 1 << 20
+# Rows with a shard hold packed entries; the others hold one place each.
+DEALT = "shard int, entries binary, doc_id long, start int, end int"
+SPAN, EDGE = -1, -2
 ENTRY = {"gram": np.uint64, "region": np.uint64, "doc": np.int64, "start": np.int32, "n": np.uint8}
 
 
@@ -80,18 +87,46 @@ def _pack(columns: dict[str, np.ndarray]) -> bytes:
     return b"".join(np.ascontiguousarray(c.astype(ENTRY[k]).view(np.uint8).reshape(len(c), -1).T).tobytes() for k, c in columns.items())
 
 
-def _unpack(blob: bytes) -> dict[str, np.ndarray]:
-    size = sum(np.dtype(t).itemsize for t in ENTRY.values())
+def _unpack(blob: bytes, names: tuple[str, ...] = tuple(ENTRY)) -> dict[str, np.ndarray]:
+    size = sum(np.dtype(ENTRY[k]).itemsize for k in names)
     n, at, columns = len(blob) // size, 0, {}
-    for k, kind in ENTRY.items():
-        width = np.dtype(kind).itemsize
+    for k in names:
+        kind, width = ENTRY[k], np.dtype(ENTRY[k]).itemsize
         planes = np.frombuffer(blob, np.uint8, n * width, at).reshape(width, n)
         columns[k], at = np.ascontiguousarray(planes.T).view(kind).ravel(), at + n * width
     return columns
 
 
+def _dealt(key: np.ndarray, columns: dict[str, np.ndarray], n_shards: int, **places: pd.DataFrame) -> pa.RecordBatch:
+    """Packed columns by the shard of their key, and a row for each of ``spans`` and ``edges``."""
+    shard = ((key >> np.uint64(20)) % np.uint64(n_shards)).astype(np.int64)
+    order = np.lexsort((columns["start"], columns["doc"], shard))
+    edges = np.searchsorted(shard[order], np.arange(n_shards + 1))
+    blobs = [(s, _pack({k: c[order[a:b]] for k, c in columns.items()})) for s, (a, b) in enumerate(zip(edges[:-1], edges[1:])) if b > a]
+    kinds = [{"spans": SPAN, "edges": EDGE}[k] for k, rows in places.items() for _ in range(len(rows))]
+    rows = pd.concat(places.values())
+    return pa.RecordBatch.from_arrays([
+        pa.array([s for s, _ in blobs] + kinds, pa.int32()), pa.array([b for _, b in blobs] + [None] * len(kinds), pa.binary()),
+        *[pa.array([None] * len(blobs) + rows[c].tolist(), kind) for c, kind in (("doc_id", pa.int64()), ("start", pa.int32()), ("end", pa.int32()))],
+    ], ["shard", "entries", "doc_id", "start", "end"])
+
+
+def _shared(sorted_keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which keys equal a neighbour, and which of them equal the one before."""
+    same = sorted_keys[1:] == sorted_keys[:-1]
+    before = np.append(False, same)[: len(sorted_keys)]
+    return before | np.append(same, False)[: len(sorted_keys)], before
+
+
+def _places(doc: np.ndarray, start: np.ndarray, n: np.ndarray) -> pd.DataFrame:
+    return pd.DataFrame({"doc_id": doc, "start": start.astype(np.int32), "end": (start + n.astype(np.int64) - 1 + LENGTH).astype(np.int32)})
+
+
 def _scan(n_shards: int):
-    """Regions of a batch of documents by shard, and the spans that repeat an earlier part of the batch."""
+    """Regions of a batch of documents by shard, the spans that repeat an earlier part of the batch, and its edges.
+
+    Different regions of the batch that share a gram are edges already; one entry with no starts stands for them.
+    """
     def scan(batches):
         for batch in batches:
             data, offsets = utf8(batch.column("text"))
@@ -107,16 +142,12 @@ def _scan(n_shards: int):
             order, repeats = _later(start, doc, region)
             again, once = order[repeats], order[~repeats]
             spans = merged(doc[again], start[again], start[again] + n[again] - 1 + LENGTH)
-            shard = (gram[once] >> np.uint64(20)) % np.uint64(n_shards)
-            once = once[np.lexsort((start[once], doc[once], shard))]
-            shard = ((gram[once] >> np.uint64(20)) % np.uint64(n_shards)).astype(np.int64)
-            edges = np.searchsorted(shard, np.arange(n_shards + 1))
-            blobs = [(s, _pack({k: c[once[a:b]] for k, c in zip(ENTRY, (gram, region, doc, start, n))})) for s, (a, b) in enumerate(zip(edges[:-1], edges[1:])) if b > a]
-            empty = [None] * len(blobs)
-            yield pa.RecordBatch.from_arrays([
-                pa.array([s for s, _ in blobs] + [-1] * len(spans), pa.int32()), pa.array([b for _, b in blobs] + [None] * len(spans), pa.binary()),
-                *[pa.array(empty + spans[c].tolist(), kind) for c, kind in (("doc_id", pa.int64()), ("start", pa.int32()), ("end", pa.int32()))],
-            ], ["shard", "entries", "doc_id", "start", "end"])
+            once = once[np.argsort(gram[once], kind="stable")]
+            shared, before = _shared(gram[once])
+            edges, sent = once[shared], once[~before]
+            starts = np.where(shared, 0, n[once])[~before]
+            columns = {"gram": gram[sent], "region": region[sent], "doc": doc[sent], "start": start[sent], "n": starts}
+            yield _dealt(gram[sent], columns, n_shards, spans=spans, edges=_places(doc[edges], start[edges], n[edges]))
     return scan
 
 
@@ -124,29 +155,50 @@ def _settle(rows: pd.DataFrame) -> pd.DataFrame:
     """One shard: spans of regions whose text came earlier, and the regions that only share their gram (``edge``)."""
     blobs = [_unpack(b) for b in rows["entries"]]
     gram, region, doc, start, n = (np.concatenate([b[k] for b in blobs]) for k in ENTRY)
-    order, repeats = _later(start, doc, region)
-    again, once = order[repeats], order[~repeats]
-    spans = merged(doc[again], start[again], start[again] + n[again].astype(np.int32) - 1 + LENGTH).assign(edge=None)
+    crowded = np.isin(gram, gram[n == 0])
+    alone = np.flatnonzero(~crowded)
+    order, repeats = _later(start[alone], doc[alone], region[alone])
+    again, once = alone[order[repeats]], alone[order[~repeats]]
+    spans = merged(doc[again], start[again], start[again] + n[again].astype(np.int32) - 1 + LENGTH).assign(edge=False)
     once = once[np.argsort(gram[once], kind="stable")]
-    same = gram[once][1:] == gram[once][:-1]
-    once = once[np.append(False, same)[: len(once)] | np.append(same, False)[: len(once)]]
-    edges = pd.DataFrame({"doc_id": doc[once], "start": start[once], "end": start[once] + n[once].astype(np.int32) - 1 + LENGTH, "edge": gram[once].view(np.int64)})
-    return pd.concat([spans.astype({"edge": "Int64"}), edges.astype({"edge": "Int64"})])
+    once = np.concatenate([once[_shared(gram[once])[0]], np.flatnonzero(crowded & (n > 0))])
+    return pd.concat([spans, _places(doc[once], start[once], n[once]).assign(edge=True)])
+
+
+def _suffixes(n_shards: int):
+    """Suffixes inside the edges of a batch, by shard of their beginnings, and the spans that repeat an earlier one of the batch."""
+    def find(batches):
+        for batch in batches:
+            docs, texts, wanted = (batch.column(c) for c in ("doc_id", "text", "edges"))
+            rows = []
+            for doc, text, places in zip(docs.to_pylist(), texts, wanted):
+                data = text.as_py().encode()
+                rows += [(doc, e["start"], data[e["start"] : e["end"]]) for e in places.as_py()]
+            doc_ids, starts, pieces = zip(*rows) if rows else ((), (), ())
+            all_bytes, offsets = utf8_binary(pieces)
+            for first, last in parts(offsets, 2 << 20):
+                data, own = all_bytes[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first]
+                counts = np.diff(own) - LENGTH + 1
+                row = np.repeat(np.arange(last - first), counts)
+                within = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
+                doc, start = np.array(doc_ids[first:last])[row], np.array(starts[first:last])[row] + within
+                key = Windows(data).of_length(LENGTH)[own[row] + within]
+                order, repeats = _later(start, doc, key)
+                again, once = order[repeats], order[~repeats]
+                yield _dealt(key[once], {"gram": key[once], "doc": doc[once], "start": start[once]}, n_shards, spans=merged(doc[again], start[again], start[again] + LENGTH))
+    return find
 
 
 def _match(rows: pd.DataFrame) -> pd.DataFrame:
     """Spans of the suffixes that have a smaller position in their run of equal beginnings."""
-    data, offsets = utf8_binary(rows["bytes"])
-    counts = np.diff(offsets) - LENGTH + 1
-    row = np.repeat(np.arange(len(rows)), counts)
-    within = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
-    doc, start = rows["doc_id"].to_numpy()[row], rows["start"].to_numpy()[row] + within
-    order, repeats = _later(start, doc, Windows(data).of_length(LENGTH)[offsets[row] + within])
+    blobs = [_unpack(b, ("gram", "doc", "start")) for b in rows["entries"]]
+    key, doc, start = (np.concatenate([b[k] for b in blobs]) for k in ("gram", "doc", "start"))
+    order, repeats = _later(start, doc, key)
     again = order[repeats]
     return merged(doc[again], start[again], start[again] + LENGTH)
 
 
-def utf8_binary(values: pd.Series) -> tuple[np.ndarray, np.ndarray]:
+def utf8_binary(values: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """All bytes of binary values and the offsets of the values."""
     return np.frombuffer(b"".join(values), np.uint8), np.cumsum([0, *map(len, values)])
 
@@ -162,23 +214,18 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     ship_package()
     spark, docs = docs.sparkSession, docs.select("doc_id", "text")
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    scanned = docs.mapInArrow(_scan(size // SHARD_BYTES + 1), "shard int, entries binary, doc_id long, start int, end int")
+    scanned = docs.mapInArrow(_scan(size // SHARD_BYTES + 1), DEALT)
     scanned = write_table(scanned, new_table_path(spark, "text_regions"))
-    settled = scanned.where("shard >= 0").select("shard", "entries").groupBy("shard").applyInPandas(_settle, "doc_id long, start int, end int, edge long")
+    settled = scanned.where("shard >= 0").select("shard", "entries").groupBy("shard").applyInPandas(_settle, "doc_id long, start int, end int, edge boolean")
     settled = write_table(settled, new_table_path(spark, "repeated_regions"))
 
-    @F.arrow_udf("array<struct<start: int, edge: long, bytes: binary>>")
-    def cut_out(texts: pa.Array, edges: pa.Array) -> pa.Array:
-        rows = []
-        for text, wanted in zip(texts, edges):
-            data = text.as_py().encode()
-            rows.append([{"start": e["start"], "edge": e["edge"], "bytes": data[e["start"] : e["end"]]} for e in wanted.as_py()])
-        return pa.array(rows, pa.list_(pa.struct([("start", pa.int32()), ("edge", pa.int64()), ("bytes", pa.binary())])))
-
-    edges = settled.where("edge IS NOT NULL").groupBy("doc_id").agg(F.collect_list(F.struct("start", "end", "edge")).alias("edges"))
-    pieces = docs.join(edges, "doc_id").select("doc_id", F.inline(cut_out("text", "edges")))
-    n_tasks = settled.where("edge IS NOT NULL").count() // 50_000 + 1
-    matched = pieces.groupBy(F.pmod("edge", F.lit(n_tasks)).alias("task")).applyInPandas(lambda rows: _match(rows), "doc_id long, start int, end int")
+    place = ["doc_id", "start", "end"]
+    edges = scanned.where(F.col("shard") == EDGE).select(place).union(settled.where("edge").select(place))
+    n_suffixes = edges.agg(F.sum(F.col("end") - F.col("start") - LENGTH + 1)).first()[0] or 0
+    edges = edges.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("edges"))
+    suffixes = docs.join(edges, "doc_id").select("doc_id", "text", "edges").mapInArrow(_suffixes(n_suffixes // SHARD_SUFFIXES + 1), DEALT)
+    suffixes = write_table(suffixes, new_table_path(spark, "edge_suffixes"))
+    matched = suffixes.where("shard >= 0").select("shard", "entries").groupBy("shard").applyInPandas(_match, "doc_id long, start int, end int")
     matched = write_table(matched, new_table_path(spark, "repeated_edges"))
 
     @F.arrow_udf("kept binary, n_bytes long, n_removed long, n_spans long")
@@ -197,7 +244,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         removed = [a - len(b) for a, b in zip(sizes, kept)]
         return pa.StructArray.from_arrays([pa.array(kept, pa.binary()), *[pa.array(c, pa.int64()) for c in (sizes, removed, numbers)]], ["kept", "n_bytes", "n_removed", "n_spans"])
 
-    spans = scanned.where("shard < 0").select("doc_id", "start", "end").union(settled.where("edge IS NULL").select("doc_id", "start", "end")).union(matched)
+    found = [t.where(F.col("shard") == SPAN).select(place) for t in (scanned, suffixes)]
+    spans = found[0].union(found[1]).union(settled.where("NOT edge").select(place)).union(matched)
     spans = spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
     return docs.join(spans, "doc_id", "left").select("doc_id", cut("text", "spans").alias("cut")).select("doc_id", "cut.*")
 

@@ -6,6 +6,7 @@ import os
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from netpulse.llm import (
@@ -113,7 +114,8 @@ def test_components(spark):
     assert got == {5: 2, 4: 2, 9: 2, 2: 2, 7: 7, 8: 7} | {i: 29 for i in range(29, 35)}
 
 
-def test_repeated_passages(docs, texts):
+def without_repeats(texts):
+    """What stays of each text and the number of its cuts, by comparing all passages."""
     seen, want = set(), {}
     for i, text in sorted(texts.items()):
         data = (text or "").encode()
@@ -123,7 +125,23 @@ def test_repeated_passages(docs, texts):
                 gone[k : k + 100] = b"\1" * 100
             seen.add(data[k : k + 100])
         want[i] = bytes(b for b, g in zip(data, gone) if not g), len(re.findall(b"\1+", bytes(gone)))
-    assert {r.doc_id: (bytes(r.kept), r.n_spans) for r in repeated_passages.remove_repeats(docs).collect()} == want
+    return want
+
+
+def test_repeated_passages(docs, texts):
+    assert {r.doc_id: (bytes(r.kept), r.n_spans) for r in repeated_passages.remove_repeats(docs).collect()} == without_repeats(texts)
+
+
+def test_short_footer_in_many_surroundings(spark):
+    draw, footer = np.random.default_rng(4), prose(50, 12)
+    shared = [prose(60 + i, 40) for i in range(4)]
+    texts = {i: prose(300 + i, 30) + footer + (shared[i % 4][draw.integers(0, 60) :] if i % 3 else prose(900 + i, 30)) for i in range(120)}
+    batch = pa.RecordBatch.from_pydict({"doc_id": [*texts], "text": [*texts.values()]})
+    sent = [repeated_passages._unpack(r["entries"])["gram"] for b in repeated_passages._scan(3)([batch]) for r in b.to_pylist() if r["entries"]]
+    assert max(collections.Counter(np.concatenate(sent).tolist()).values()) == 1
+    docs = spark.createDataFrame([*texts.items()], "doc_id long, text string").repartition(7)
+    found = {r.doc_id: (bytes(r.kept), r.n_spans) for r in repeated_passages.remove_repeats(docs).collect()}
+    assert found == without_repeats(texts) and sum(n for _, n in found.values()) > 50
 
 
 def test_every_source_stays_within_a_block_of_its_share(spark, empty):
