@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -18,6 +18,38 @@ def quartile_fences(q1: Column, q3: Column, k: float = 1.5) -> tuple[Column, Col
     return F.round(q1 - k * iqr, 9), F.round(q3 + k * iqr, 9)
 
 
+# Sketches this large hold up to so many values exactly; beyond, ranks are off by about 0.2 percent.
+SKETCH_SIZE = 2048
+_GRID = 200
+
+
+def sketch_quantiles(sketched: DataFrame, quantiles: dict[str, float], sketch: str = "sketch") -> DataFrame:
+    """Replace a quantile sketch of n values by the value nearest to rank q n (at least 1) for each named q.
+
+    Sketches answer constant ranks only, so each value comes from a grid of them that is fine enough to
+    tell up to a hundred values apart; beyond, it is off by at most 0.25 percent of the values.
+    """
+    n = F.kll_sketch_get_n_double(sketch)
+    grid = F.kll_sketch_get_quantile_double(F.col(sketch), F.lit([i / _GRID for i in range(_GRID + 1)]))
+    staged = sketched.withColumns({"_grid": grid, "_n": n})
+    middle = lambda q: (F.greatest(F.lit(1.0), F.rint(F.lit(q) * F.col("_n"))) - 0.5) / F.col("_n")
+    return staged.withColumns({name: F.get("_grid", F.rint(middle(q) * _GRID).cast("int")) for name, q in quantiles.items()}).drop("_grid", "_n", sketch)
+
+
+def steady_sum(x: Column) -> Column:
+    """A sum that doesn't depend on the order of rows: addends are rounded to 12 decimals and added exactly.
+
+    Addends that are too large for this are added up as they are.
+    """
+    exact = x.try_cast("decimal(32,12)")
+    return F.when(F.count(exact) == F.count(x), F.sum(exact).cast("double")).otherwise(F.sum(x))
+
+
+def steady_avg(x: Column) -> Column:
+    """A mean that doesn't depend on the order of rows; see :func:`steady_sum`."""
+    return steady_sum(x) / F.nullif(F.count(x), F.lit(0))
+
+
 def clip(x: Column, lo: Column, hi: Column) -> Column:
     """Clip ``x`` into [lo, hi]; a null value or bound leaves ``x`` as it is."""
     below = lo.isNotNull() & (x < lo)

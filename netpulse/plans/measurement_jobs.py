@@ -8,11 +8,12 @@ behind write it below the session's shared work folder and return it read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from netpulse.columns import FILLED, METRIC_KEYS, REGRESSORS, SERIES, TEXT_FIELDS
+from netpulse.functions.stats import SKETCH_SIZE, sketch_quantiles
 from netpulse.operators import (
+    alerts,
     baseline,
     cleaning,
     diagnostics,
@@ -21,12 +22,13 @@ from netpulse.operators import (
     reports,
     scaling,
     scoring,
+    summaries,
     targets,
 )
 from netpulse.plans import stages
 from netpulse.session import new_table_path, write_table
-from netpulse.sources import ingest, measurements
-from netpulse.sources.tables import inputs
+from netpulse.sources import ingest, measurements, received
+from netpulse.sources.tables import inputs, table
 
 # --- sources and landing -------------------------------------------------------
 
@@ -53,6 +55,11 @@ def ingest_measurement_files(spark: SparkSession, base: str) -> DataFrame:
     return lines
 
 
+def import_uploaded_files(spark: SparkSession, base: str) -> DataFrame:
+    """Write the raw table of newly received files and the table of unreadable ones; return the raw table."""
+    return received.import_files(table(spark, base, "upload_inbox"))[0]
+
+
 def quarantine_bad_lines(spark: SparkSession, base: str) -> DataFrame:
     """Write and return the quarantine of lines that cannot enter a series."""
     return write_table(
@@ -183,35 +190,34 @@ def treated_measurements(spark: SparkSession, base: str) -> DataFrame:
     return write_table(rows, new_table_path(spark, "treated_series"))
 
 
-def _ranked_values(rows: DataFrame, keys: list[str], quantiles: dict[str, float]) -> DataFrame:
-    """Per group, ``n`` and the value at the rank nearest to q n for each named quantile.
-
-    Equal values are counted before the shuffle, so a group that holds a large share of all rows
-    brings only its distinct values to one task.
-    """
-    counted = rows.groupBy(*keys, "value").agg(F.count(F.lit(1)).alias("copies"))
-    group = Window.partitionBy(*keys)
-    upto = F.sum("copies").over(group.orderBy("value").rowsBetween(Window.unboundedPreceding, 0))
-    ranked = counted.withColumns({"upto": upto, "n": F.sum("copies").over(group)})
-    rank = {name: F.greatest(F.lit(1), F.rint(F.lit(q) * F.col("n"))) for name, q in quantiles.items()}
-    picked = [F.min(F.when(F.col("upto") >= r, F.col("value"))).alias(name) for name, r in rank.items()]
-    return ranked.groupBy(*keys).agg(F.first("n").alias("n"), *picked)
-
-
 def approx_metric_quantiles(spark: SparkSession, base: str) -> DataFrame:
-    """P5, P25, P50, P75 and P95 of every metric per site, each the measured value of nearest rank."""
-    pairs = F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).alias("value")) for m in FILLED[:5]])
-    rows = stages.clean(spark, base).select("site_code", F.inline(pairs)).where(F.col("value").isNotNull())
-    return _ranked_values(rows, ["site_code", "metric"], {"p05": 0.05, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p95": 0.95})
+    """P5, P25, P50, P75 and P95 of every metric per site, each a measured value of about that rank."""
+    values = summaries.site_values(stages.clean(spark, base))
+    sketched = values.groupBy("site_code", "metric").agg(F.count(F.lit(1)).alias("n"), F.kll_sketch_agg_double("value", F.lit(SKETCH_SIZE)).alias("sketch"))
+    return sketch_quantiles(sketched, summaries.PERCENTILES)
 
 
 def approx_outlier_fences(spark: SparkSession, base: str) -> DataFrame:
     """Interquartile fences of every series metric from quartiles that are values of the series."""
-    quartiles = _ranked_values(stages.target_rows(spark, base), list(METRIC_KEYS), {"q1": 0.25, "q3": 0.75})
+    rows = stages.target_rows(spark, base).groupBy(*METRIC_KEYS)
+    sketched = rows.agg(F.count("value").alias("n"), F.kll_sketch_agg_double("value", F.lit(SKETCH_SIZE)).alias("sketch"))
+    quartiles = sketch_quantiles(sketched, {"q1": 0.25, "q3": 0.75})
     spread = F.col("q3") - F.col("q1")
     return quartiles.withColumns({"lower_fence": F.col("q1") - 1.5 * spread, "upper_fence": F.col("q3") + 1.5 * spread})
 
 
+def monthly_metric_percentiles(spark: SparkSession, base: str) -> DataFrame:
+    """Percentiles per site, metric and month, answered from stored summaries of each day."""
+    path = new_table_path(spark, "daily_summaries")
+    summaries.renew_summaries(path, _kept(spark, base), version=0)
+    return summaries.monthly_percentiles(summaries.latest_summaries(spark, path))
+
+
+def probe_health_alerts(spark: SparkSession, base: str) -> DataFrame:
+    """Write the alert table of slots with unusual latency or packet loss and return it."""
+    return write_table(alerts.probe_health_alerts(_kept(spark, base)), new_table_path(spark, "health_alerts"))
+
+
 # --- scaling and features ------------------------------------------------------------
 
 
@@ -357,14 +363,10 @@ def history_with_forecast(spark: SparkSession, base: str) -> DataFrame:
 
 def plan_attainment(spark: SparkSession, base: str) -> DataFrame:
     """Measured speed against each site's subscribed plan."""
-    from netpulse.sources.tables import table
-
     return reports.plan_attainment(_kept(spark, base), table(spark, base, "qos_sites"))
 
 
 def forecast_vs_actual_backtest(spark: SparkSession, base: str) -> DataFrame:
     """How stored future forecasts compare with what was measured since, per series metric and step."""
-    from netpulse.sources.tables import table
-
     matched = reports.match_forecasts(table(spark, base, "stored_forecasts"), _kept(spark, base))
     return reports.backtest(write_table(matched, new_table_path(spark, "matched_forecasts")))

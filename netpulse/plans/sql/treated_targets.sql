@@ -90,7 +90,7 @@ scores AS (
       CAST(zeros AS DOUBLE) / n AS zero_share,
       CAST(zeros AS DOUBLE) / n > 0.8 AS sparse_applies,
       CASE WHEN CAST(zeros AS DOUBLE) / n > 0.8 THEN
-        CASE WHEN mean_e < 0.1 THEN 5.0 WHEN mean_e < 0.5 THEN 15.0 WHEN mean_e < 1 THEN 25.0 ELSE 50.0 END END AS sparse,
+        CASE WHEN round(mean_e, 9) < 0.1 THEN 5.0 WHEN round(mean_e, 9) < 0.5 THEN 15.0 WHEN round(mean_e, 9) < 1 THEN 25.0 ELSE 50.0 END END AS sparse,
       trimmed_kept,
       CASE WHEN trimmed_kept > 0 THEN least(100.0, 100.0 * mape) ELSE 100.0 END AS trimmed_mape,
       CASE WHEN med_a > 0 THEN least(100.0, 100.0 * med_e / med_a) ELSE 100.0 END AS relative_median_error

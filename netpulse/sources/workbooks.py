@@ -114,3 +114,21 @@ def decode_workbook_files(spark: SparkSession, folder: str, pattern: str = "*.xl
     ship_package()
     files = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(folder)
     return files.select("path", "content").mapInPandas(_decode_batches, CELL_SCHEMA)
+
+
+def _decode_received(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    cols = ["file_id", *[c.split(" ")[0] for c in CELL_SCHEMA.split(", ")][1:], "reason"]
+    for batch in batches:
+        for file_id, content in zip(batch["file_id"], batch["content"]):
+            try:
+                rows = [(*cell, None) for cell in decode_workbook(file_id, bytes(content))]
+            except Exception:  # whatever is wrong with one file, the others are read
+                rows = [(file_id, *[None] * (len(cols) - 2), "damaged")]
+            found = pd.DataFrame(rows, columns=cols)
+            yield found.astype({c: "Int32" for c in ("sheet_index", "row_index", "col_index")})
+
+
+def decode_contents(files: DataFrame) -> DataFrame:
+    """One row per non-empty cell of every workbook in ``files`` (``file_id``, ``content``); one with the ``reason`` ``damaged`` for others."""
+    ship_package()
+    return files.mapInPandas(_decode_received, f"{CELL_SCHEMA.replace('path string', 'file_id long')}, reason string")

@@ -1,3 +1,4 @@
+import numpy as np
 import pytest
 
 from netpulse.operators import diagnostics, reports, scoring
@@ -115,3 +116,18 @@ def test_correlations_constant_is_null(spark):
     assert ("upload", "download") not in got
     assert got[("upload", "latency")].corr == pytest.approx(1.0)
     assert got[("upload", "packet_loss")].corr is None and got[("upload", "packet_loss")].n == 5
+
+
+def test_scores_do_not_depend_on_the_order_of_rows(spark):
+    draw = np.random.default_rng(2)
+    # Errors of 0.3, 0.2 and so on with a mean of exactly 0.1, and a second series of ordinary values.
+    errors = [0.3, 0.2, 0.1, 0.0, 0.0, 0.05, 0.05, 0.1, 0.1, 0.1] * 3
+    rows = [("S", "P", "upload", "packet_loss", i + 1, 0.0, e) for i, e in enumerate(errors)]
+    rows += [("S", "P", "upload", m, i + 1, float(a), float(f)) for m in ("latency", "upload", "jitter") for i, (a, f) in enumerate(draw.gamma(2, 20, (300, 2)))]
+    kinds = "site_code string, probe_code string, direction string, metric string, step int, actual double, predicted double"
+    seen = set()
+    for k in range(10):
+        pairs = spark.createDataFrame([rows[i] for i in draw.permutation(len(rows))], kinds).repartition(k + 1)
+        seen.add(tuple(sorted(map(str, scoring.score_pairs(pairs).collect()))))
+    assert len(seen) == 1
+    assert scoring.score_pairs(pairs).where("metric = 'packet_loss'").first().sparse == 15.0
