@@ -29,8 +29,8 @@ START, END = U(0x5BD1E9955BD1E995), U(0x1B873593CC9E2D51)
 MAX_FILTER_BYTES, BITS_PER_ENTRY, PROBES = 64 << 20, 12, 4
 MAX_COMMON_WORDS = 1 << 21
 SHARD_BYTES = 16 << 20
-# Texts probed at once. With several groups, larger pieces load each group less often.
-PIECE_BYTES, LARGE_PIECE_BYTES = 4 << 20, 16 << 20
+# Texts scored at once, and texts whose distinct n-grams go through the filter's groups together.
+PIECE_BYTES, PROBED_BYTES = 2 << 20, 32 << 20
 PAIR_SHARE = 0.3
 
 
@@ -160,7 +160,6 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     sent = spark.sparkContext.broadcast((keys.view(U)[order], exact_counts[order].astype(np.uint32)))
     del common, keys, exact_counts, order
     groups = [spark.sparkContext.broadcast(group) for group in _groups(built)]
-    piece_bytes = PIECE_BYTES if len(groups) == 1 else LARGE_PIECE_BYTES
     all_words, ready = total + n_distinct + 1, {}
 
     def rough_counts(grams: np.ndarray) -> np.ndarray:
@@ -177,27 +176,35 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
         known_words, known_counts = sent.value
         data, offsets = utf8(texts)
         columns = [[] for _ in range(5)]
-        for a, b in parts(offsets, piece_bytes):
-            found, pairs, at = tokens(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a])
-            word, place = np.unique(found, return_inverse=True)
-            spot = np.minimum(np.searchsorted(known_words, word), max(len(known_words) - 1, 0))
-            exact = np.where(known_words[spot] == word, known_counts[spot], 0).astype(np.int64) if len(known_words) else np.zeros(len(word), np.int64)
-            pair, pair_place = np.unique(pairs, return_inverse=True)
-            rough, rough_pairs = np.split(rough_counts(np.concatenate([word, pair])), [len(word)])
-            rough = rough[place]
-            # The first word of a text follows the start, which comes as often as the end.
-            before = np.concatenate([[0.0], rough[:-1]])
-            before[at[:-1]] = rough[at[1:] - 1]
-            together = np.minimum(rough_pairs[pair_place], before)
-            share = np.where(before > 0, PAIR_SHARE, 0.0)
-            chance = share * together / np.maximum(before, 1) + (1 - share) * (rough + 1) / all_words
-            n_exact = exact[place]
-            columns[0].append(np.diff(at))
-            columns[1].append(np.add.reduceat((n_exact > 0).astype(np.int64), at[:-1]))
-            columns[2].append(np.add.reduceat(np.log10(n_exact + 1.0), at[:-1]))
-            columns[3].append(np.add.reduceat(np.log10(chance), at[:-1]))
-            rare = n_exact == 0
-            columns[4] += [found[i:j][rare[i:j]].view(np.int64) for i, j in zip(at[:-1], at[1:])]
+
+        def pieces(first: int, last: int):
+            for a, b in parts(offsets[first : last + 1], PIECE_BYTES):
+                own = offsets[first + a : first + b + 1]
+                yield tokens(data[own[0] : own[-1]], own - own[0])
+
+        for first, last in parts(offsets, PIECE_BYTES if len(groups) == 1 else PROBED_BYTES):
+            grams = np.zeros(0, U)
+            for found, pairs, _ in pieces(first, last):
+                grams = np.unique(np.concatenate([grams, found, pairs]))
+            counts = rough_counts(grams)
+            for found, pairs, at in pieces(first, last):
+                word, place = np.unique(found, return_inverse=True)
+                spot = np.minimum(np.searchsorted(known_words, word), max(len(known_words) - 1, 0))
+                exact = np.where(known_words[spot] == word, known_counts[spot], 0).astype(np.int64) if len(known_words) else np.zeros(len(word), np.int64)
+                rough = counts[np.searchsorted(grams, word)][place]
+                # The first word of a text follows the start, which comes as often as the end.
+                before = np.concatenate([[0.0], rough[:-1]])
+                before[at[:-1]] = rough[at[1:] - 1]
+                together = np.minimum(counts[np.searchsorted(grams, pairs)], before)
+                share = np.where(before > 0, PAIR_SHARE, 0.0)
+                chance = share * together / np.maximum(before, 1) + (1 - share) * (rough + 1) / all_words
+                n_exact = exact[place]
+                columns[0].append(np.diff(at))
+                columns[1].append(np.add.reduceat((n_exact > 0).astype(np.int64), at[:-1]))
+                columns[2].append(np.add.reduceat(np.log10(n_exact + 1.0), at[:-1]))
+                columns[3].append(np.add.reduceat(np.log10(chance), at[:-1]))
+                rare = n_exact == 0
+                columns[4] += [found[i:j][rare[i:j]].view(np.int64) for i, j in zip(at[:-1], at[1:])]
         flat = [np.concatenate(c) if c else np.zeros(0) for c in columns[:4]]
         kinds = (pa.int64(), pa.int64(), pa.float64(), pa.float64())
         return pa.StructArray.from_arrays([*[pa.array(c, k) for c, k in zip(flat, kinds)], pa.array(columns[4], pa.list_(pa.int64()))], ["n_tokens", "n_known", "known", "score", "rare"])

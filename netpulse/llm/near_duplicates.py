@@ -22,7 +22,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from netpulse.llm.components import connected_components
-from netpulse.llm.text import parts, utf8
+from netpulse.llm.id_filter import may_hold
+from netpulse.llm.text import boxed, parts, utf8
 from netpulse.llm.text_hashes import mix, shingles, word_hashes
 from netpulse.session import new_table_path, ship_package, write_table
 from netpulse.sources.tables import table
@@ -199,9 +200,8 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80) ->
     nodes = signed.where("same IS NOT NULL").groupBy("same").agg(F.min_by(F.struct("doc_id", "bands", "bits"), "doc_id").alias("node")).select("same", "node.*")
     nodes = write_table(nodes, new_table_path(spark, "distinct_sets"))
     hubs = write_table(_hubs(nodes), new_table_path(spark, "hubs"))
-    # Only candidates are compared, so the texts of the corpus are shuffled once and those of candidates kept.
-    candidates = hubs.select("doc_id").union(hubs.select("hub")).distinct()
-    texts = write_table(docs.select("doc_id", "text").join(candidates, "doc_id", "left_semi"), new_table_path(spark, "candidate_texts"))
+    # Only candidates are compared. A filter of their ids picks their texts where they lie; what else passes meets no partner below.
+    texts = docs.select("doc_id", "text").where(may_hold(hubs.select("doc_id").union(hubs.select("hub"))))
     near = write_table(_links_to_hubs(hubs, texts, size, percent), new_table_path(spark, "links_to_hubs"))
     clusters = connected_components(hubs.select(F.col("doc_id").alias("a"), F.col("hub").alias("b"))).select(F.col("node").alias("doc_id"), F.col("component").alias("cluster"))
     joined = connected_components(near).select(F.col("node").alias("doc_id"), "component")
@@ -216,9 +216,16 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80) ->
 
 
 def keep_one_of_each(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
-    """The first document of every group of near duplicates, with all its columns."""
-    kept = near_duplicate_groups(docs, size, percent).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi")
+    """The first document of every group of near duplicates, with all its columns.
+
+    Rows that share a ``doc_id`` are one document delivered again, of which one row stays. Rows without an id all stay.
+    """
+    groups = near_duplicate_groups(docs.where("doc_id IS NOT NULL"), size, percent).groupBy("doc_id").agg(F.max("kept").alias("kept"), F.count("*").alias("n"))
+    # Most documents stay, so only those that may go are moved to be joined.
+    leaving = write_table(groups.where("NOT kept OR n > 1"), new_table_path(docs.sparkSession, "repeated_documents"))
+    marked = boxed(docs, "doc_id").withColumn("may_leave", F.coalesce(may_hold(leaving), F.lit(False)))
+    moved = marked.where("may_leave").join(leaving.where("NOT kept"), "doc_id", "left_anti").dropDuplicates(["doc_id"])
+    return marked.where("NOT may_leave").select("boxed_row").union(moved.select("boxed_row")).select("boxed_row.*")
 
 
 def corpus_near_duplicates(spark: SparkSession, base: str) -> DataFrame:

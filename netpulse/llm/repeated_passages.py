@@ -24,6 +24,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from netpulse.llm.id_filter import may_hold
 from netpulse.llm.text import parts, utf8
 from netpulse.llm.text_hashes import Windows
 from netpulse.session import new_table_path, ship_package, write_table
@@ -223,7 +224,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     edges = scanned.where(F.col("shard") == EDGE).select(place).union(settled.where("edge").select(place))
     n_suffixes = edges.agg(F.sum(F.col("end") - F.col("start") - LENGTH + 1)).first()[0] or 0
     edges = edges.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("edges"))
-    suffixes = docs.join(edges, "doc_id").select("doc_id", "text", "edges").mapInArrow(_suffixes(n_suffixes // SHARD_SUFFIXES + 1), DEALT)
+    edges = write_table(edges, new_table_path(spark, "text_edges"))
+    suffixes = docs.where(may_hold(edges)).join(edges, "doc_id").select("doc_id", "text", "edges").mapInArrow(_suffixes(n_suffixes // SHARD_SUFFIXES + 1), DEALT)
     suffixes = write_table(suffixes, new_table_path(spark, "edge_suffixes"))
     matched = suffixes.where("shard >= 0").select("shard", "entries").groupBy("shard").applyInPandas(_match, "doc_id long, start int, end int")
     matched = write_table(matched, new_table_path(spark, "repeated_edges"))
@@ -247,7 +249,12 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     found = [t.where(F.col("shard") == SPAN).select(place) for t in (scanned, suffixes)]
     spans = found[0].union(found[1]).union(settled.where("NOT edge").select(place)).union(matched)
     spans = spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
-    return docs.join(spans, "doc_id", "left").select("doc_id", cut("text", "spans").alias("cut")).select("doc_id", "cut.*")
+    spans = write_table(spans, new_table_path(spark, "repeated_spans"))
+    # Only texts with repeats are moved to their spans; all others stay where they lie.
+    marked = docs.withColumn("has_spans", F.coalesce(may_hold(spans), F.lit(False)))
+    moved = marked.where("has_spans").join(spans, "doc_id", "left").select("doc_id", "text", "spans")
+    rest = marked.where("NOT has_spans").select("doc_id", "text", F.lit(None).cast(spans.schema["spans"].dataType).alias("spans"))
+    return moved.union(rest).select("doc_id", cut("text", "spans").alias("cut")).select("doc_id", "cut.*")
 
 
 def corpus_without_repeats(spark: SparkSession, base: str) -> DataFrame:

@@ -18,8 +18,9 @@ from fractions import Fraction
 from itertools import islice
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, functions as F, Window
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F, Window
 
+from netpulse.llm.text import boxed, unboxed
 from netpulse.session import new_table_path, write_table
 from netpulse.sources.tables import table
 
@@ -83,7 +84,7 @@ def mix(docs: DataFrame, weights: dict[str, float] | None = None, block_rows: in
     # A large source is numbered in parts by hash, each on its own; the parts' sizes then give the offsets.
     n_parts = int(sum(sizes.values()) ** 0.5) + 1
     spot = F.xxhash64("doc_id")
-    step = docs.withColumns({"component": source, "mix_part": F.pmod(spot, F.lit(n_parts)), "mix_spot": spot})
+    step = boxed(docs, "doc_id", source.alias("component")).withColumns({"mix_part": F.pmod(spot, F.lit(n_parts)), "mix_spot": spot})
     counts = step.groupBy("component", "mix_part").agg(F.count("*").alias("n"))
     before = Window.partitionBy("component").orderBy("mix_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("component", "mix_part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("mix_before"))
@@ -92,20 +93,34 @@ def mix(docs: DataFrame, weights: dict[str, float] | None = None, block_rows: in
     step = step.join(offsets, ["component", "mix_part"]).withColumn("mix_number", number).withColumn("block", F.floor(F.col("mix_number") / block_rows))
     blocks = {k: -(-n // block_rows) for k, n in sizes.items()}
     one = written_schedule(spark, blocks, weights).select("component", "block", *[F.col(c).alias(f"one_{c}") for c in ("slot", "release", "deadline")])
-    return step.join(one, ["component", "block"]).select(
-        *[docs[c] for c in docs.columns if c.lower() not in ADDED], "component", "block",
-        *[F.col(f"one_{c}").alias(c) for c in ("slot", "release", "deadline")],
+    step = step.join(one, ["component", "block"]).select(
+        "boxed_row", "component", "block", *[F.col(f"one_{c}").alias(c) for c in ("slot", "release", "deadline")],
         F.pmod("mix_number", F.lit(block_rows)).alias("block_row"),
     )
+    return unboxed(step, ADDED)
 
 
-ADDED = ("component", "block", "slot", "release", "deadline", "block_row")
+ADDED = ["component", "block", "slot", "release", "deadline", "block_row"]
 
 
 def in_mixed_order(docs: DataFrame, **options) -> DataFrame:
-    """The rows of ``docs``, unchanged, sorted into the mixture."""
-    box = docs.select("doc_id", "source", F.struct(*docs.columns).alias("boxed_row"))
-    return mix(box, **options).orderBy("slot", "block_row").select("boxed_row.*")
+    """The rows of ``docs``, unchanged, sorted into the mixture.
+
+    Only ids and sources are numbered; whole rows then get their places and are sorted. Rows that share
+    an id take its first place, and rows without one come first.
+    """
+    places = mix(docs.select("doc_id", "source"), **options).groupBy("doc_id").agg(F.min(F.struct("slot", "block_row")).alias("place"))
+    step = boxed(docs, "doc_id").join(places, "doc_id", "left")
+    return step.orderBy("place").select("boxed_row.*")
+
+
+def written_order() -> Column:
+    """A number by which the rows of a table, as read from its files, sort into the order they were written in.
+
+    Spark reads files in any order, but numbers them as it writes them; the row's number within its file follows.
+    """
+    file = F.regexp_extract(F.col("_metadata.file_name"), "^part-([0-9]+)", 1).cast("long")
+    return F.shiftleft(file, 40) + F.col("_metadata.row_index")
 
 
 def mixture_schedule(spark: SparkSession, base: str) -> DataFrame:

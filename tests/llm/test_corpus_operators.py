@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 
 from netpulse.llm import (
-    byte_bpe, components, language_model, licenses, line_dedup, near_duplicates, pairwise_quality, quality_rules, repeated_passages, source_mixing, vector_search,
+    byte_bpe, components, id_filter, language_model, licenses, line_dedup, near_duplicates, pairwise_quality, quality_rules, repeated_passages, source_mixing, vector_search,
 )
 
 SMALL = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
@@ -261,3 +261,10 @@ def test_quality_on_held_out_documents(spark, data_dir):
     base = os.path.join(data_dir, "sf0.01")
     rows = pairwise_quality.corpus_quality(spark, base).where("held_out").join(spark.read.parquet(f"{base}/labels.parquet"), "doc_id").collect()
     assert np.mean([r.predicted == r.quality for r in rows]) > 0.9 and all(0 <= r.score <= 1 for r in rows)
+
+
+def test_id_filter_misses_no_id(spark):
+    ids = spark.createDataFrame([(i * 7919 - 10**6,) for i in range(3000)] + [(None,)], "doc_id long")
+    others = spark.range(10**9, 10**9 + 20000).selectExpr("id AS doc_id")
+    assert ids.where(id_filter.may_hold(ids)).count() == 3000 and others.where(id_filter.may_hold(ids)).count() < 20
+    assert ids.where(id_filter.may_hold(ids.where("false"))).count() == 0
