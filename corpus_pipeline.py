@@ -5,7 +5,7 @@ Each stage reads what the one before has written, so a failed run can go on from
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from netpulse.llm import byte_bpe, line_dedup, near_duplicates, quality_rules, source_mixing
 from netpulse.session import new_table_path, write_table
@@ -33,9 +33,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """``doc_id``, the token ids, and the text decoded from them."""
-    decoded = byte_bpe.decode(byte_bpe.encode(docs))
-    return decoded.select("doc_id", "ids", decoded["decoded"].cast("string").alias("text"))
+    """``doc_id``, the token ids, the text decoded from them, and ``position``, by which rows sort into the mixture."""
+    placed = docs.select(F.struct("doc_id", source_mixing.written_order().alias("position")).alias("doc_id"), "text")
+    tokens = byte_bpe.encode(placed, with_decoded=True)
+    return tokens.select("doc_id.*", "ids", tokens["decoded"].cast("string").alias("text"))
 
 
 STAGES = [
