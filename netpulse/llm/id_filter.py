@@ -21,8 +21,8 @@ def may_hold(ids: DataFrame, column: str = "doc_id") -> Column:
     ship_package()
     spot = F.pmod(F.xxhash64(column), F.lit(BITS)) + 1
     marked = ids.where(F.col(column).isNotNull()).select(F.bitmap_bucket_number(spot).alias("bucket"), F.bitmap_bit_position(spot).alias("bit"))
-    # Rows of a bucket meet before bits are set, so only spots are shuffled.
-    built = marked.repartition("bucket").groupBy("bucket").agg(F.bitmap_construct_agg("bit").alias("bits")).collect()
+    # An id that stands in many rows counts once. Rows of a bucket meet before bits are set, so only spots are shuffled.
+    built = marked.distinct().repartition("bucket").groupBy("bucket").agg(F.bitmap_construct_agg("bit").alias("bits")).collect()
     bits = np.zeros(BITS // 8, np.uint8)
     for r in built:
         start = (r["bucket"] - 1) * BUCKET_BITS // 8

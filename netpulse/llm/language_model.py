@@ -31,6 +31,7 @@ MAX_COMMON_WORDS = 1 << 21
 SHARD_BYTES = 16 << 20
 # Texts scored at once, and texts whose distinct n-grams go through the filter's groups together.
 PIECE_BYTES, PROBED_BYTES = 2 << 20, 32 << 20
+PROBED_GRAMS = 1 << 18
 PAIR_SHARE = 0.3
 
 
@@ -92,28 +93,35 @@ def _build(rows: pd.DataFrame) -> pd.DataFrame:
     return pd.concat([part.astype({"word": "Int64", "n": "Int64", "shard": "Int64"}), own.astype({"shard": "Int64", "word": "Int64", "n": "Int64"})])
 
 
-def _groups(built: DataFrame):
-    """The filter's parts by shard, in groups of at most ``MAX_FILTER_BYTES``; a larger part stands alone."""
+def _packed(group: dict[int, bytes], n_shards: int) -> tuple[np.ndarray, np.ndarray]:
+    """The size of every shard's part and all parts in one array; parts of other groups are empty."""
+    sizes = np.array([len(group.get(s, b"")) for s in range(n_shards)])
+    return sizes, np.frombuffer(b"".join(group.get(s, b"") for s in range(n_shards)), np.uint8)
+
+
+def _groups(built: DataFrame, n_shards: int):
+    """The packed parts of the filter, in groups of at most ``MAX_FILTER_BYTES``; a larger part stands alone."""
     group, size = {}, 0
     for r in built.where("bits IS NOT NULL").select("shard", "bits").toLocalIterator():
         if group and size + len(r["bits"]) > MAX_FILTER_BYTES:
-            yield group
+            yield _packed(group, n_shards)
             group, size = {}, 0
         group[r["shard"]] = bytes(r["bits"])
         size += len(r["bits"])
-    yield group
+    yield _packed(group, n_shards)
 
 
 class CountFilter:
     """Rough counts of n-grams from some of the filter's parts; n-grams of other parts have none."""
 
-    def __init__(self, filter_parts: dict[int, bytes], n_shards: int):
-        sizes = np.array([len(filter_parts.get(s, b"")) for s in range(n_shards)])
-        self.bits = np.frombuffer(b"".join(filter_parts.get(s, b"") for s in range(n_shards)), np.uint8)
-        self.n_bits, self.first = (sizes * 8).astype(U), (np.cumsum(sizes) - sizes) * 8
+    def __init__(self, sizes: np.ndarray, bits: np.ndarray):
+        self.bits, self.n_bits, self.first = bits, (sizes * 8).astype(U), (np.cumsum(sizes) - sizes) * 8
 
     def counts(self, grams: np.ndarray) -> np.ndarray:
         """0, or the middle of the range of counts that the highest level stands for."""
+        return np.concatenate([self._counts(grams[i : i + PROBED_GRAMS]) for i in range(0, max(len(grams), 1), PROBED_GRAMS)])
+
+    def _counts(self, grams: np.ndarray) -> np.ndarray:
         levels, level = np.zeros(len(grams), np.int64), 0
         shard = _shard(grams, len(self.n_bits))
         first, n_bits = self.first[shard], self.n_bits[shard]
@@ -159,15 +167,15 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     order = np.argsort(keys.view(U))
     sent = spark.sparkContext.broadcast((keys.view(U)[order], exact_counts[order].astype(np.uint32)))
     del common, keys, exact_counts, order
-    groups = [spark.sparkContext.broadcast(group) for group in _groups(built)]
+    groups = [spark.sparkContext.broadcast(group) for group in _groups(built, n_shards)]
     all_words, ready = total + n_distinct + 1, {}
 
     def rough_counts(grams: np.ndarray) -> np.ndarray:
         if len(groups) == 1:
-            return (ready.get("counts") or ready.setdefault("counts", CountFilter(groups[0].value, n_shards))).counts(grams)
+            return (ready.get("counts") or ready.setdefault("counts", CountFilter(*groups[0].value))).counts(grams)
         found = np.zeros(len(grams))
         for group in groups:
-            found += CountFilter(group.value, n_shards).counts(grams)
+            found += CountFilter(*group.value).counts(grams)
             del group._value  # or the worker would end up with the whole filter in memory
         return found
 
@@ -183,9 +191,7 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
                 yield tokens(data[own[0] : own[-1]], own - own[0])
 
         for first, last in parts(offsets, PIECE_BYTES if len(groups) == 1 else PROBED_BYTES):
-            grams = np.zeros(0, U)
-            for found, pairs, _ in pieces(first, last):
-                grams = np.unique(np.concatenate([grams, found, pairs]))
+            grams = np.unique(np.concatenate([np.unique(np.concatenate([found, pairs])) for found, pairs, _ in pieces(first, last)]))
             counts = rough_counts(grams)
             for found, pairs, at in pieces(first, last):
                 word, place = np.unique(found, return_inverse=True)
