@@ -30,7 +30,7 @@ MAX_FILTER_BYTES, BITS_PER_ENTRY, PROBES = 64 << 20, 12, 4
 MAX_COMMON_WORDS = 1 << 21
 SHARD_BYTES = 16 << 20
 # Texts scored at once, and texts whose distinct n-grams go through the filter's groups together.
-PIECE_BYTES, PROBED_BYTES = 2 << 20, 32 << 20
+PIECE_BYTES, PROBED_BYTES = 2 << 20, 12 << 20
 PROBED_GRAMS = 1 << 18
 PAIR_SHARE = 0.3
 
