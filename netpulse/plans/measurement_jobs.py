@@ -24,6 +24,7 @@ from netpulse.operators import (
     scoring,
     summaries,
     targets,
+    trends,
 )
 from netpulse.plans import stages
 from netpulse.session import new_table_path, write_table
@@ -370,3 +371,13 @@ def forecast_vs_actual_backtest(spark: SparkSession, base: str) -> DataFrame:
     """How stored future forecasts compare with what was measured since, per series metric and step."""
     matched = reports.match_forecasts(table(spark, base, "stored_forecasts"), _kept(spark, base))
     return reports.backtest(write_table(matched, new_table_path(spark, "matched_forecasts")))
+
+
+def series_forecast_accuracy_trend(spark: SparkSession, base: str) -> DataFrame:
+    """Mean holdout score of each site's series per month of forecast runs, with the month before."""
+    return trends.accuracy_trend(table(spark, base, "stored_forecasts"))
+
+
+def missed_test_gaps(spark: SparkSession, base: str) -> DataFrame:
+    """Periods in which a probe missed its regular test slots."""
+    return trends.missed_test_gaps(_kept(spark, base))
