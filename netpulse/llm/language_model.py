@@ -27,7 +27,7 @@ U = np.uint64
 LEVEL_STEP = 0x9E3779B97F4A7C15
 START, END = U(0x5BD1E9955BD1E995), U(0x1B873593CC9E2D51)
 MAX_FILTER_BYTES, BITS_PER_ENTRY, PROBES = 64 << 20, 12, 4
-MAX_COMMON_WORDS = 1 << 21
+MAX_COMMON_WORDS = 1 << 17
 SHARD_BYTES = 16 << 20
 # Texts scored at once, and texts whose distinct n-grams go through the filter's groups together.
 PIECE_BYTES, PROBED_BYTES = 2 << 20, 12 << 20
@@ -179,11 +179,11 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
             del group._value  # or the worker would end up with the whole filter in memory
         return found
 
-    @F.arrow_udf("n_tokens long, n_known long, known double, score double, rare array<long>")
+    @F.arrow_udf("n_tokens long, n_known long, known double, score double, rare array<long>, times array<long>")
     def scored(texts: pa.Array) -> pa.Array:
         known_words, known_counts = sent.value
         data, offsets = utf8(texts)
-        columns = [[] for _ in range(5)]
+        columns = [[] for _ in range(6)]
 
         def pieces(first: int, last: int):
             for a, b in parts(offsets[first : last + 1], PIECE_BYTES):
@@ -210,14 +210,17 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
                 columns[2].append(np.add.reduceat(np.log10(n_exact + 1.0), at[:-1]))
                 columns[3].append(np.add.reduceat(np.log10(chance), at[:-1]))
                 rare = n_exact == 0
-                columns[4] += [found[i:j][rare[i:j]].view(np.int64) for i, j in zip(at[:-1], at[1:])]
+                for i, j in zip(at[:-1], at[1:]):
+                    own, times = np.unique(found[i:j][rare[i:j]], return_counts=True)
+                    columns[4].append(own.view(np.int64))
+                    columns[5].append(times)
         flat = [np.concatenate(c) if c else np.zeros(0) for c in columns[:4]]
         kinds = (pa.int64(), pa.int64(), pa.float64(), pa.float64())
-        return pa.StructArray.from_arrays([*[pa.array(c, k) for c, k in zip(flat, kinds)], pa.array(columns[4], pa.list_(pa.int64()))], ["n_tokens", "n_known", "known", "score", "rare"])
+        return pa.StructArray.from_arrays([*[pa.array(c, k) for c, k in zip(flat, kinds)], *[pa.array(c, pa.list_(pa.int64())) for c in columns[4:]]], ["n_tokens", "n_known", "known", "score", "rare", "times"])
 
     first = write_table(docs.select("doc_id", scored("text").alias("scored")).select("doc_id", "scored.*"), new_table_path(spark, "text_scores"))
-    rare = first.select("doc_id", F.explode("rare").alias("word")).join(words.where(F.col("n") < least), "word")
-    rare = rare.groupBy("doc_id").agg(F.count("*").alias("n_rare"), F.sum(F.log10(F.col("n") + 1)).alias("rare_known"))
+    rare = first.select("doc_id", F.inline(F.arrays_zip(F.col("rare").alias("word"), "times"))).toDF("doc_id", "word", "times").join(words.where(F.col("n") < least), "word")
+    rare = rare.groupBy("doc_id").agg(F.sum("times").alias("n_rare"), F.sum(F.col("times") * F.log10(F.col("n") + 1)).alias("rare_known"))
     known = F.col("known") + F.coalesce("rare_known", F.lit(0.0))
     return first.join(rare, "doc_id", "left").select(
         "doc_id", "n_tokens", (F.col("n_known") + F.coalesce("n_rare", F.lit(0))).alias("n_known"), F.lit(total).cast("long").alias("train_tokens"),

@@ -213,7 +213,9 @@ def test_licences(spark):
     assert licenses.evaluate("(MIT OR GPL-3.0") is None and licenses.evaluate("MIT AND GPL-3.0 OR CC0-1.0")[0] == 1.0
 
 
-def test_language_model_counts(docs, texts):
+@pytest.mark.parametrize("common_words", [1 << 17, 3])
+def test_language_model_counts(docs, texts, monkeypatch, common_words):
+    monkeypatch.setattr(language_model, "MAX_COMMON_WORDS", common_words)
     words = {i: [w.decode() for w in (t or "").encode().translate(SMALL).split()] + [None] for i, t in texts.items()}
     counts = collections.Counter(w for i, found in words.items() if i % 2 for w in found)
     n, distinct = sum(counts.values()), len(counts)
