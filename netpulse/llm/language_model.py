@@ -30,7 +30,7 @@ MAX_FILTER_BYTES, BITS_PER_ENTRY, PROBES = 64 << 20, 12, 4
 MAX_COMMON_WORDS = 1 << 17
 SHARD_BYTES = 16 << 20
 # Texts scored at once, and texts whose distinct n-grams go through the filter's groups together.
-PIECE_BYTES, PROBED_BYTES = 2 << 20, 12 << 20
+PIECE_BYTES, PROBED_BYTES = 1 << 20, 12 << 20
 PROBED_GRAMS = 1 << 18
 PAIR_SHARE = 0.3
 
@@ -54,7 +54,7 @@ def _count(n_shards: int):
     def count(batches):
         for batch in batches:
             data, offsets = utf8(batch.column("text"))
-            found = [tokens(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a])[:2] for a, b in parts(offsets, 4 << 20)]
+            found = [tokens(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a])[:2] for a, b in parts(offsets, PIECE_BYTES)]
             for kind, grams in enumerate(zip(*found)):
                 grams, n = np.unique(np.concatenate(grams), return_counts=True)
                 shard = _shard(grams, n_shards)

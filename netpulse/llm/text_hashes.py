@@ -23,29 +23,31 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> U(33))
 
 
-_KNOWN_POWERS: dict[int, tuple[np.ndarray, np.ndarray]] = {}
-
-
-def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of the base and of its inverse, up to ``size``; kept for the next call."""
-    if size in _KNOWN_POWERS:
-        return _KNOWN_POWERS[size]
-    inverse = pow(BASE, -1, 2**64)
-    rows = []
-    for base in (BASE, inverse):
-        row, n = np.ones(size, U), 1
+KEPT_POWERS = 1 << 21
+_KNOWN_POWERS = np.ones((2, 0), U)
+
+
+def _powers(size: int) -> np.ndarray:
+    """Powers of the base and of its inverse, up to ``size``. The longest rows up to ``KEPT_POWERS`` are kept for the next call."""
+    global _KNOWN_POWERS
+    if size <= _KNOWN_POWERS.shape[1]:
+        return _KNOWN_POWERS[:, :size]
+    rows = np.ones((2, size), U)
+    for row, base in zip(rows, (BASE, pow(BASE, -1, 2**64))):
+        n = 1
         while n < size:  # doubles the known part
             row[n : 2 * n] = row[: min(n, size - n)] * U(pow(base, n, 2**64))
             n *= 2
-        rows.append(row)
-    return _KNOWN_POWERS.setdefault(size, (rows[0], rows[1]))
+    if size <= KEPT_POWERS:
+        _KNOWN_POWERS = rows
+    return rows
 
 
 class Windows:
     """Hashes of any byte windows of ``data``."""
 
     def __init__(self, data: np.ndarray):
-        self.up, self.down = _powers(1 << max(10, (len(data) + 1).bit_length()))
+        self.up, self.down = _powers(len(data) + 1)
         self.sums = np.zeros(len(data) + 1, U)
         np.cumsum(BYTE_NUMBERS[data] * self.up[: len(data)], out=self.sums[1:])
 
