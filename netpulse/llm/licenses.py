@@ -97,11 +97,16 @@ def scan(text: str | None, phrases: ahocorasick.Automaton) -> tuple:
     found = (text or "").encode("utf-8", "surrogatepass").translate(WORD_BYTES).split()
     line = f" {b' '.join(found).decode('latin-1')} "
     base, starts, labels, scores, tagged = set(), [], set(), [], False
+    spot = word = 0  # the last base notice's place in the line, and its first word's number
     for end, (length, label, is_base) in phrases.iter(line):
         tagged |= not label
         if is_base:
             base.add(label)
-            starts.append(line.count(" ", 0, end - length + 1))
+            start = end - length + 1
+            # Counted on from the notice before, or back where this one begins earlier.
+            word += line.count(" ", spot, start) if start >= spot else -line.count(" ", start, spot)
+            spot = start
+            starts.append(word)
         if label:
             labels.add(label)
             scores.append(freedom(label))

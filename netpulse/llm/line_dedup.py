@@ -3,14 +3,16 @@
 Each line has a key: the line without white space at its ends and with A-Z in lower case. Spark counts
 the documents of each key's 64-bit hash. The frequent hashes go into a sharded index: a minimal perfect
 hash function per shard, beside an array of fingerprints and one of counts. Documents then probe these
-arrays, about 12 bytes a frequent line, where they are read; no line is joined.
+arrays, about 13 bytes a frequent line, where they are read; no line is joined.
 
-The index is sent to all workers only up to ``max_index_bytes``. A larger one is joined to the lines
-instead, and each document gets its own hits. Both ways give the same rows.
+An index larger than ``max_index_bytes`` goes to the workers in groups of shards. Each batch of documents
+probes one group after another, so a worker never holds more than one of them.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -47,9 +49,10 @@ class PerfectHash:
     -1, so what the number leads to must be compared with the key.
     """
 
-    def __init__(self, keys: np.ndarray):
-        self.levels = []
-        while len(keys):
+    def __init__(self, keys: np.ndarray, levels: list[np.ndarray] | None = None):
+        """The function of ``keys``; given the ``levels`` of an earlier one, that function again."""
+        self.levels = levels or []
+        while levels is None and len(keys):
             size = len(keys) * 2 + 1
             at = (_spread(keys, len(self.levels)) % np.uint64(size)).astype(np.int64)
             alone = np.bincount(at, minlength=size) == 1
@@ -72,22 +75,44 @@ class PerfectHash:
         return found
 
 
+SHARD = "shard long, levels array<binary>, fingerprints binary, counts binary"
+
+
 def build_shard(lines: pd.DataFrame) -> pd.DataFrame:
     """One shard's index from its rows ``(shard, line, n_docs)``, as the bytes of its arrays."""
     keys = lines["line"].to_numpy(np.int64).view(np.uint64)
-    order = np.argsort(PerfectHash(keys)(keys))
+    numbers = PerfectHash(keys)
+    order = np.argsort(numbers(keys))
     counts = np.minimum(lines["n_docs"].to_numpy()[order], 2**32 - 1).astype(np.uint32)
-    return pd.DataFrame({"shard": lines["shard"].iloc[:1].to_numpy(), "fingerprints": [keys[order].tobytes()], "counts": [counts.tobytes()]})
+    return pd.DataFrame({
+        "shard": lines["shard"].iloc[:1].to_numpy(), "levels": [[level.tobytes() for level in numbers.levels]],
+        "fingerprints": [keys[order].tobytes()], "counts": [counts.tobytes()],
+    })
+
+
+def shard_groups(built: DataFrame, max_bytes: int) -> Iterator[list[tuple]]:
+    """The shards in groups of at most ``max_bytes``; a larger shard stands alone."""
+    group, size = [], 0
+    for r in built.toLocalIterator():
+        shard = r["shard"], [bytes(level) for level in r["levels"]], bytes(r["fingerprints"]), bytes(r["counts"])
+        own = sum(map(len, shard[1])) + len(shard[2]) + len(shard[3])
+        if group and size + own > max_bytes:
+            yield group
+            group, size = [], 0
+        group.append(shard)
+        size += own
+    yield group
 
 
 class LineIndex:
-    """The arrays of all shards; tells in how many documents each line stands."""
+    """The arrays of some or all shards; tells in how many documents each of their lines stands."""
 
-    def __init__(self, shards: list[tuple[int, bytes, bytes]], n_shards: int):
+    def __init__(self, shards: list[tuple[int, list[bytes], bytes, bytes]], n_shards: int):
         self.n_shards, self.shards = n_shards, {}
-        for shard, fingerprints, counts in shards:
+        for shard, levels, fingerprints, counts in shards:
             keys = np.frombuffer(fingerprints, np.uint64)
-            self.shards[shard] = PerfectHash(keys), keys, np.frombuffer(counts, np.uint32)
+            numbers = PerfectHash(keys, [np.frombuffer(level, np.uint8) for level in levels])
+            self.shards[shard] = numbers, keys, np.frombuffer(counts, np.uint32)
 
     def counts(self, lines: np.ndarray) -> np.ndarray:
         """Documents of each line hash; 0 for lines that aren't in the index."""
@@ -106,7 +131,7 @@ def _without(texts: list[str | None], frequent) -> pa.Array:
     """Texts without the lines that ``frequent`` marks, with their numbers of lines; null texts stay null."""
     hashes = [key_hashes(t) for t in texts]
     sizes = np.array([len(h) for h in hashes], np.int64)
-    drop = frequent(np.fromiter((x for h in hashes for x in h), np.uint64, int(sizes.sum())), sizes)
+    drop = frequent(np.fromiter((x for h in hashes for x in h), np.uint64, int(sizes.sum())))
     ends = np.cumsum(sizes)
     kept, dropped = list(texts), np.zeros(len(texts), np.int64)
     for i in np.unique(np.searchsorted(ends, np.flatnonzero(drop), "right")).tolist():
@@ -116,9 +141,6 @@ def _without(texts: list[str | None], frequent) -> pa.Array:
     return pa.StructArray.from_arrays([pa.array(kept, pa.string()), pa.array(sizes), pa.array(dropped)], ["text", "n_lines", "n_dropped"])
 
 
-RESULT = "text string, n_lines long, n_dropped long"
-
-
 def drop_frequent_lines(docs: DataFrame, min_docs: int = 10, max_index_bytes: int = 64 << 20) -> DataFrame:
     """``docs`` without the lines whose key stands in at least ``min_docs`` rows; adds ``n_lines`` and ``n_dropped``.
 
@@ -137,31 +159,28 @@ def drop_frequent_lines(docs: DataFrame, min_docs: int = 10, max_index_bytes: in
 
     counted = docs.select(F.explode(line_keys("text")).alias("line")).groupBy("line").agg(F.count("*").alias("n_docs")).where(F.col("n_docs") >= min_docs)
     frequent = write_table(counted, new_table_path(spark, "frequent_lines"))
-    n = frequent.count()
-    boxes = boxed(docs, "text")
-    if n * 12 <= max_index_bytes:
-        n_shards = n // SHARD_LINES + 1
-        # The shard is the remainder of the hash as an unsigned number.
-        shard = F.pmod(F.pmod("line", F.lit(n_shards)) + F.when(F.col("line") < 0, F.lit(2**64 % n_shards)).otherwise(0), F.lit(n_shards))
-        built = frequent.withColumn("shard", shard).groupBy("shard").applyInPandas(build_shard, "shard long, fingerprints binary, counts binary")
-        sent = spark.sparkContext.broadcast(([(r["shard"], bytes(r["fingerprints"]), bytes(r["counts"])) for r in built.collect()], n_shards))
-        ready = {}
-
-        @F.arrow_udf(RESULT)
-        def probe(texts: pa.Array) -> pa.Array:
-            index = ready.get("index") or ready.setdefault("index", LineIndex(*sent.value))
-            return _without(texts.to_pylist(), lambda lines, sizes: index.counts(lines) > 0)
-
-        step = boxes.withColumn("deduped", probe("text"))
-    else:
-        @F.arrow_udf(RESULT)
-        def remove(texts: pa.Array, hits: pa.Array) -> pa.Array:
-            own = [{x & 0xFFFFFFFFFFFFFFFF for x in h or ()} for h in hits.to_pylist()]
-            return _without(texts.to_pylist(), lambda lines, sizes: np.array([x in own[i] for i, x in zip(np.repeat(np.arange(len(sizes)), sizes).tolist(), lines.tolist())], bool))
-
-        numbered = write_table(boxes.withColumn("row_number", F.monotonically_increasing_id()), new_table_path(spark, "numbered_texts"))
-        hits = numbered.select("row_number", F.explode(line_keys("text")).alias("line")).join(frequent, "line").groupBy("row_number").agg(F.collect_list("line").alias("hits"))
-        step = numbered.join(hits, "row_number", "left").withColumn("deduped", remove("text", "hits"))
+    n_shards = frequent.count() // SHARD_LINES + 1
+    # The shard is the remainder of the hash as an unsigned number.
+    shard = F.pmod(F.pmod("line", F.lit(n_shards)) + F.when(F.col("line") < 0, F.lit(2**64 % n_shards)).otherwise(0), F.lit(n_shards))
+    built = frequent.withColumn("shard", shard).groupBy("shard").applyInPandas(build_shard, SHARD)
+    built = write_table(built, new_table_path(spark, "line_index"))
+    groups = [spark.sparkContext.broadcast(group) for group in shard_groups(built, max_index_bytes)]
+    ready = {}
+
+    def is_frequent(lines: np.ndarray) -> np.ndarray:
+        if len(groups) == 1:
+            return (ready.get("index") or ready.setdefault("index", LineIndex(groups[0].value, n_shards))).counts(lines) > 0
+        found = np.zeros(len(lines), bool)
+        for group in groups:
+            found |= LineIndex(group.value, n_shards).counts(lines) > 0
+            del group._value  # or the worker would end up with the whole index in memory
+        return found
+
+    @F.arrow_udf("text string, n_lines long, n_dropped long")
+    def probe(texts: pa.Array) -> pa.Array:
+        return _without(texts.to_pylist(), is_frequent)
+
+    step = boxed(docs, "text").withColumn("deduped", probe("text"))
     return unboxed(step.select("boxed_row", "deduped.*"), ["text", "n_lines", "n_dropped"]).select(
         *dict.fromkeys([*docs.columns, "n_lines", "n_dropped"])
     )
