@@ -1,7 +1,9 @@
 """Outlier rules per series metric, their report, and forecast bounds.
 
 Fences are exact quantiles with linear interpolation (P_q at rank 1 + (n-1) q),
-taken per series metric over all its rows in a window, so no extra shuffle.
+taken per series metric over all its rows in a window, so no extra shuffle. For
+series too large for one task, the same quantiles come from passes over the data
+and are joined to the rows (``split_series``).
 """
 
 from __future__ import annotations
@@ -11,6 +13,7 @@ from pyspark.sql import functions as F
 
 from netpulse.columns import METRIC_KEYS
 from netpulse.functions.stats import clip, quartile_fences
+from netpulse.operators.selection import exact_percentiles
 
 RULE_LOG_MEDIAN, RULE_NONE, RULE_CLIP = "log_median", "none", "clip"
 SPEED_METRICS = ("upload", "download")
@@ -51,6 +54,23 @@ def _with_log_fences(df: DataFrame, k: float) -> DataFrame:
     )
 
 
+def _with_selected_fences(df: DataFrame, k: float) -> DataFrame:
+    """The columns of both fence functions above, without holding a series metric in one task."""
+    staged = df.withColumn("_log", F.log1p(F.col("value")))
+    found = [
+        (METRIC_KEYS, "value", (0.25, 0.75), "_q"),
+        (METRIC_KEYS, "_log", (0.25, 0.75), "_lq"),
+        ([*METRIC_KEYS, "hour"], "value", (0.5,), "_median"),
+    ]
+    for keys, column, shares, name in found:
+        own = exact_percentiles(staged, keys, column, shares).select(F.col("key").alias("_key"), F.col("percentiles").alias(name))
+        staged = staged.withColumn("_key", F.struct(*keys)).join(own, "_key", "left").drop("_key")
+    lo, hi = quartile_fences(F.col("_q")[0], F.col("_q")[1], k)
+    log_lo, log_hi = quartile_fences(F.col("_lq")[0], F.col("_lq")[1], k)
+    added = {"clip_lower": lo, "clip_upper": hi, "log_lower": log_lo, "log_upper": log_hi, "hour_median": F.col("_median")[0]}
+    return staged.withColumns(added).drop("_q", "_lq", "_median")
+
+
 def _clipped() -> Column:
     return clip(F.col("value"), F.col("clip_lower"), F.col("clip_upper"))
 
@@ -77,9 +97,13 @@ def replace_log_outliers(targets: DataFrame, k: float = 1.5) -> DataFrame:
     return staged.withColumn("changed", F.col("replaced") != F.col("value")).drop("_log")
 
 
-def treat_outliers(targets: DataFrame, k: float = 1.5) -> DataFrame:
-    """Apply each metric's rule; adds ``rule``, ``treated`` and the fences the rule used."""
-    staged = _with_log_fences(_with_clip_fences(targets.withColumn("rule", outlier_rule(F.col("metric"))), k), k)
+def treat_outliers(targets: DataFrame, k: float = 1.5, split_series: bool = False) -> DataFrame:
+    """Apply each metric's rule; adds ``rule``, ``treated`` and the fences the rule used.
+
+    ``split_series`` spreads each series metric over many tasks; the result is the same.
+    """
+    ruled = targets.withColumn("rule", outlier_rule(F.col("metric")))
+    staged = _with_selected_fences(ruled, k) if split_series else _with_log_fences(_with_clip_fences(ruled, k), k)
     rule = F.col("rule")
     treated = (
         F.when(rule == RULE_LOG_MEDIAN, _log_replaced())

@@ -54,13 +54,14 @@ def current(spark: SparkSession, base: str) -> DataFrame:
     return materialized(spark, base, "current_lines", lambda: ingest.current_lines(raw(spark, base)))
 
 
-def clean(spark: SparkSession, base: str) -> DataFrame:
-    """Clean series rows (written once per application and input).
+def split_series(spark: SparkSession) -> bool:
+    """Whether ``netpulse.clean.splitSeries`` is ``true``: one series holds a large share of all rows."""
+    return spark.conf.get("netpulse.clean.splitSeries", "false").lower() == "true"
 
-    Setting ``netpulse.clean.splitSeries`` to ``true`` cleans each series in
-    weekly chunks, for data where one series holds a large share of all rows.
-    """
-    split = spark.conf.get("netpulse.clean.splitSeries", "false").lower() == "true"
+
+def clean(spark: SparkSession, base: str) -> DataFrame:
+    """Clean series rows (written once per application and input), in weekly chunks if series are split."""
+    split = split_series(spark)
     return materialized(
         spark, base, f"clean_series{'_split' if split else ''}",
         lambda: cleaning.clean_measurements(current(spark, base), split_series=split),
@@ -74,7 +75,7 @@ def target_rows(spark: SparkSession, base: str) -> DataFrame:
 
 def treated(spark: SparkSession, base: str) -> DataFrame:
     """Outlier-treated target rows."""
-    return outliers.treat_outliers(target_rows(spark, base))
+    return outliers.treat_outliers(target_rows(spark, base), split_series=split_series(spark))
 
 
 def split_scaled(spark: SparkSession, base: str) -> DataFrame:
