@@ -21,6 +21,8 @@ from netpulse.sources.ingest import CURRENT_COLUMNS
 from netpulse.sources.measurements import file_catalog, read_delimited
 
 KEY = ["file_id", "source_row"]
+# Parts of the line store; each keeps the lines of its series.
+STORE_PARTS = 64
 
 
 def landing_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -144,6 +146,17 @@ def latest_slot_summary(spark: SparkSession, sink: str) -> DataFrame:
     )
 
 
+def _with_store_part(lines: DataFrame) -> DataFrame:
+    """Add ``part``, the part of the line store that keeps a line's series."""
+    return lines.withColumn("part", F.pmod(F.xxhash64(*SERIES), F.lit(STORE_PARTS)).cast("int"))
+
+
+def stored_lines(store: DataFrame, touched: DataFrame) -> DataFrame:
+    """All stored lines of the ``touched`` series; only the parts that keep them are scanned."""
+    parts = [r["part"] for r in _with_store_part(touched).select("part").distinct().collect()]
+    return store.where(F.col("part").isin(parts)).drop("batch_id", "part").join(touched, SERIES, "left_semi")
+
+
 def streaming_clean_series(
     spark: SparkSession,
     source: str,
@@ -156,7 +169,7 @@ def streaming_clean_series(
     """Keep the clean series table current as lines land; run until the source is drained.
 
     Each micro-batch appends its lines to a line store (one folder per batch,
-    overwritten on replay), then rebuilds the clean rows of the series it touched
+    overwritten on replay, with a folder for each part of the series), then rebuilds the clean rows of the series it touched
     from all their stored lines, and overwrites only those series' partitions of
     the clean table. A late line anywhere in a series' time order therefore
     re-fills that series' positions and gaps.
@@ -169,9 +182,13 @@ def streaming_clean_series(
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        batch.write.mode("overwrite").parquet(f"{store}/batch_id={batch_id}")
-        touched = session.read.parquet(f"{store}/batch_id={batch_id}").select(*SERIES).distinct()
-        stored = session.read.parquet(store).drop("batch_id").join(touched, SERIES, "left_semi")
+        dealt = _with_store_part(batch)
+        folder = f"{store}/batch_id={batch_id}"
+        dealt.hint("rebalance", "part").write.mode("overwrite").partitionBy("part").parquet(folder)
+        # The schema is given because a batch without usable lines leaves no file to take it from.
+        read = session.read.schema(dealt.schema)
+        touched = read.parquet(folder).select(*SERIES).distinct()
+        stored = stored_lines(read.parquet(store), touched)
         current = stored.dropDuplicates(KEY)
         clean = cleaning.clean_measurements(current)
         clean.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*SERIES).parquet(table)
