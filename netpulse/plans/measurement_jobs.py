@@ -31,6 +31,9 @@ from netpulse.session import new_table_path, write_table
 from netpulse.sources import ingest, measurements, received
 from netpulse.sources.tables import inputs, table
 
+# Steps of a holdout that one task takes where long series are split.
+CHUNK_STEPS = 100_000
+
 # --- sources and landing -------------------------------------------------------
 
 
@@ -332,7 +335,8 @@ def holdout_residuals(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _acf(spark: SparkSession, base: str) -> DataFrame:
-    return diagnostics.acf_arrays(diagnostics.holdout_residuals(_pairs(spark, base)))
+    chunk_steps = CHUNK_STEPS if stages.split_series(spark) else None
+    return diagnostics.acf_arrays(diagnostics.holdout_residuals(_pairs(spark, base)), chunk_steps=chunk_steps)
 
 
 def autocorrelation(spark: SparkSession, base: str) -> DataFrame:
