@@ -1,23 +1,25 @@
 """Remove every passage that stands earlier in the corpus, to the byte, and keep its first occurrence.
 
 A passage counts from ``LENGTH`` bytes on. In the order of all suffixes of a corpus, equal beginnings stand
-side by side, and a suffix has an earlier match exactly if a smaller position stands before or after it in
-its run of equal beginnings. This is worked out in parts that never separate equal beginnings:
+side by side, and the previous smaller position in that order tells whether a suffix has an earlier match.
+Whole texts are too much to order, so only the parts that need it are, and equal beginnings always meet:
 
 1. Windows of ``LENGTH`` bytes are grouped by the smallest hash among the short grams inside them. A stretch
    of consecutive starts with the same smallest gram is a region. Only the hashes of regions are shuffled.
 2. A region whose whole text came earlier is a repeat. What is left are regions that share their gram but
    not all their text: the edges of repeated passages.
-3. Among those, suffixes are dealt out by a hash of their first ``LENGTH`` bytes and ordered by position.
+3. The texts of edges are dealt out by gram. Each shard puts its suffixes in order, byte by byte, and finds
+   those with an earlier match.
 
-Every batch of texts sends a region's text, a gram shared by different regions, and a suffix's beginning
-at most once each. So neither a passage that many documents share nor a short footer in ever new
-surroundings makes a large group. Beginnings are compared by 64-bit hashes.
+A gram shared by more than ``CROWD`` edges, such as that of a short footer in ever new surroundings, would fill
+one shard. Suffixes of such edges are dealt out one by one, by their own beginnings, and every batch of texts
+sends equal regions and equal beginnings once. So no passage makes a large group. Regions are compared by
+64-bit hashes, suffixes by their bytes.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pandas as pd
@@ -26,18 +28,20 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from netpulse.llm.id_filter import may_hold
 from netpulse.llm.text import parts, utf8
-from netpulse.llm.text_hashes import Windows
+from netpulse.llm.text_hashes import Windows, mix
 from netpulse.session import new_table_path, ship_package, write_table
 from netpulse.sources.tables import table
 
 LENGTH = 100
 GRAM = 28
 SHARD_BYTES = 16 << 20
-SHARD_SUFFIXES = 1 << 20
-# Rows with a shard hold packed entries; the others hold one place each.
-DEALT = "shard int, entries binary, doc_id long, start int, end int"
+SHARD_EDGE_BYTES = 4 << 20
+CROWD = 1 << 16
+# Rows with a shard hold packed entries; the others hold one place each, edges also their gram.
+DEALT = "shard int, entries binary, doc_id long, start int, end int, gram long"
 SPAN, EDGE = -1, -2
-ENTRY = {"gram": np.uint64, "region": np.uint64, "doc": np.int64, "start": np.int32, "n": np.uint8}
+HALF, LOW_HALF = np.uint64(32), np.uint64(2**32 - 1)
+ENTRY = {"gram": np.uint32, "region": np.uint64, "doc": np.int64, "start": np.int32, "n": np.uint8}
 
 
 def regions(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -98,18 +102,16 @@ def _unpack(blob: bytes, names: tuple[str, ...] = tuple(ENTRY)) -> dict[str, np.
     return columns
 
 
-def _dealt(key: np.ndarray, columns: dict[str, np.ndarray], n_shards: int, **places: pd.DataFrame) -> pa.RecordBatch:
-    """Packed columns by the shard of their key, and a row for each of ``spans`` and ``edges``."""
-    shard = ((key >> np.uint64(20)) % np.uint64(n_shards)).astype(np.int64)
-    order = np.lexsort((columns["start"], columns["doc"], shard))
-    edges = np.searchsorted(shard[order], np.arange(n_shards + 1))
-    blobs = [(s, _pack({k: c[order[a:b]] for k, c in columns.items()})) for s, (a, b) in enumerate(zip(edges[:-1], edges[1:])) if b > a]
+def _dealt(shard: np.ndarray, order: np.ndarray, pack: Callable[[np.ndarray], bytes], **places: pd.DataFrame) -> pa.RecordBatch:
+    """What ``pack`` makes of each shard's entries, which ``order`` puts side by side, and a row for each of ``spans`` and ``edges``."""
+    found, first = np.unique(shard[order], return_index=True)
+    blobs = [pack(order[a:b]) for a, b in zip(first, [*first[1:], len(order)])]
     kinds = [{"spans": SPAN, "edges": EDGE}[k] for k, rows in places.items() for _ in range(len(rows))]
-    rows = pd.concat(places.values())
+    rows = pd.concat([rows.assign(gram=rows.get("gram", -1)) for rows in places.values()])
     return pa.RecordBatch.from_arrays([
-        pa.array([s for s, _ in blobs] + kinds, pa.int32()), pa.array([b for _, b in blobs] + [None] * len(kinds), pa.binary()),
-        *[pa.array([None] * len(blobs) + rows[c].tolist(), kind) for c, kind in (("doc_id", pa.int64()), ("start", pa.int32()), ("end", pa.int32()))],
-    ], ["shard", "entries", "doc_id", "start", "end"])
+        pa.array([*found.tolist(), *kinds], pa.int32()), pa.array(blobs + [None] * len(kinds), pa.binary()),
+        *[pa.array([None] * len(blobs) + rows[c].tolist(), kind) for c, kind in (("doc_id", pa.int64()), ("start", pa.int32()), ("end", pa.int32()), ("gram", pa.int64()))],
+    ], ["shard", "entries", "doc_id", "start", "end", "gram"])
 
 
 def _shared(sorted_keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -119,14 +121,16 @@ def _shared(sorted_keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return before | np.append(same, False)[: len(sorted_keys)], before
 
 
-def _places(doc: np.ndarray, start: np.ndarray, n: np.ndarray) -> pd.DataFrame:
-    return pd.DataFrame({"doc_id": doc, "start": start.astype(np.int32), "end": (start + n.astype(np.int64) - 1 + LENGTH).astype(np.int32)})
+def _places(doc: np.ndarray, start: np.ndarray, n: np.ndarray, gram: np.ndarray) -> pd.DataFrame:
+    end = start + n.astype(np.int64) - 1 + LENGTH
+    return pd.DataFrame({"doc_id": doc, "start": start.astype(np.int32), "end": end.astype(np.int32), "gram": gram.astype(np.int64)})
 
 
 def _scan(n_shards: int):
     """Regions of a batch of documents by shard, the spans that repeat an earlier part of the batch, and its edges.
 
-    Different regions of the batch that share a gram are edges already; one entry with no starts stands for them.
+    Different regions of the batch that share a gram are edges already; one entry with no starts stands for them and
+    has their number in place of a start. A gram is known by its shard and 32 further bits.
     """
     def scan(batches):
         for batch in batches:
@@ -140,62 +144,124 @@ def _scan(n_shards: int):
             if not found:
                 continue
             gram, region, doc, start, n = map(np.concatenate, zip(*found))
+            gram = (gram >> HALF) % np.uint64(n_shards) << HALF | gram & LOW_HALF
             order, repeats = _later(start, doc, region)
             again, once = order[repeats], order[~repeats]
             spans = merged(doc[again], start[again], start[again] + n[again] - 1 + LENGTH)
             once = once[np.argsort(gram[once], kind="stable")]
             shared, before = _shared(gram[once])
-            edges, sent = once[shared], once[~before]
-            starts = np.where(shared, 0, n[once])[~before]
-            columns = {"gram": gram[sent], "region": region[sent], "doc": doc[sent], "start": start[sent], "n": starts}
-            yield _dealt(gram[sent], columns, n_shards, spans=spans, edges=_places(doc[edges], start[edges], n[edges]))
+            edges, heads = once[shared], np.flatnonzero(~before)
+            sent, many = once[heads], shared[heads]
+            columns = {"gram": gram[sent] & LOW_HALF, "region": region[sent], "doc": doc[sent]}
+            columns |= {"start": np.where(many, np.diff(np.append(heads, len(once))), start[sent]), "n": np.where(many, 0, n[sent])}
+            shard = (gram[sent] >> HALF).astype(np.int64)
+            order = np.lexsort((start[sent], doc[sent], shard))
+            yield _dealt(shard, order, lambda at: _pack({k: c[at] for k, c in columns.items()}), spans=spans, edges=_places(doc[edges], start[edges], n[edges], gram[edges]))
     return scan
 
 
 def _settle(rows: pd.DataFrame) -> pd.DataFrame:
-    """One shard: spans of regions whose text came earlier, and the regions that only share their gram (``edge``)."""
+    """One shard: spans of regions whose text came earlier (``gram`` -1), and regions that only share their gram.
+
+    A row without a place (``end`` 0) names a gram of more than ``CROWD`` such regions.
+    """
     blobs = [_unpack(b) for b in rows["entries"]]
     gram, region, doc, start, n = (np.concatenate([b[k] for b in blobs]) for k in ENTRY)
-    crowded = np.isin(gram, gram[n == 0])
-    alone = np.flatnonzero(~crowded)
+    gram = gram.astype(np.int64) | int(rows["shard"].iloc[0]) << 32
+    known = np.flatnonzero(n == 0)
+    shared = np.isin(gram, gram[known])
+    alone = np.flatnonzero(~shared)
     order, repeats = _later(start[alone], doc[alone], region[alone])
     again, once = alone[order[repeats]], alone[order[~repeats]]
-    spans = merged(doc[again], start[again], start[again] + n[again].astype(np.int32) - 1 + LENGTH).assign(edge=False)
+    spans = merged(doc[again], start[again], start[again] + n[again].astype(np.int32) - 1 + LENGTH).assign(gram=-1)
     once = once[np.argsort(gram[once], kind="stable")]
-    once = np.concatenate([once[_shared(gram[once])[0]], np.flatnonzero(crowded & (n > 0))])
-    return pd.concat([spans, _places(doc[once], start[once], n[once]).assign(edge=True)])
+    once = np.concatenate([once[_shared(gram[once])[0]], np.flatnonzero(shared & (n > 0))])
+    grams, which = np.unique(np.concatenate([gram[once], gram[known]]), return_inverse=True)
+    crowds = grams[np.bincount(which, np.concatenate([np.ones(len(once)), start[known]]), len(grams)) > CROWD]
+    return pd.concat([spans, _places(doc[once], start[once], n[once], gram[once]), pd.DataFrame({"doc_id": 0, "start": 0, "end": 0, "gram": crowds})])
 
 
-def _suffixes(n_shards: int):
-    """Suffixes inside the edges of a batch, by shard of their beginnings, and the spans that repeat an earlier one of the batch."""
+def _edge_texts(n_shards: int):
+    """The texts of a batch's edges by shard of their gram.
+
+    Edges of a crowd go suffix by suffix, by shard of their beginnings, with the spans that repeat an earlier one of the batch.
+    """
+    def dealt(key, doc, start, texts, spans):
+        key, doc, start = np.array(key, np.int64), np.array(doc, np.int64), np.array(start, np.int64)
+        shard = (mix(key.astype(np.uint64)) % np.uint64(n_shards)).astype(np.int64)
+        n = np.fromiter(map(len, texts), np.int64, len(texts)) - LENGTH + 1
+
+        def pack(at):  # texts that share a gram stand together, which compresses them well
+            blob = _pack({"doc": doc[at], "start": start[at], "n": n[at]}) + b"".join([texts[i] for i in at])
+            return np.array([len(at), len(blob)], np.int64).tobytes() + pa.compress(blob, "zstd", asbytes=True)
+        return _dealt(shard, np.lexsort((start, doc, key, shard)), pack, spans=spans)
+
     def find(batches):
         for batch in batches:
             docs, texts, wanted = (batch.column(c) for c in ("doc_id", "text", "edges"))
-            rows = []
+            rows, crowded = [], []
             for doc, text, places in zip(docs.to_pylist(), texts, wanted):
                 data = text.as_py().encode()
-                rows += [(doc, e["start"], data[e["start"] : e["end"]]) for e in places.as_py()]
-            doc_ids, starts, pieces = zip(*rows) if rows else ((), (), ())
+                for e in places.as_py():
+                    (crowded if e["crowded"] else rows).append((e["gram"], doc, e["start"], data[e["start"] : e["end"]]))
+            if rows:
+                yield dealt(*zip(*rows), spans=merged(*np.zeros((3, 0), np.int64)))
+            if not crowded:
+                continue
+            _, doc_ids, starts, pieces = zip(*crowded)
             all_bytes, offsets = utf8_binary(pieces)
-            for first, last in parts(offsets, 2 << 20):
+            for first, last in parts(offsets):
                 data, own = all_bytes[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first]
-                counts = np.diff(own) - LENGTH + 1
-                row = np.repeat(np.arange(last - first), counts)
-                within = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
-                doc, start = np.array(doc_ids[first:last])[row], np.array(starts[first:last])[row] + within
-                key = Windows(data).of_length(LENGTH)[own[row] + within]
+                row, within = _starts(np.diff(own) - LENGTH + 1)
+                doc, start, at = np.array(doc_ids[first:last])[row], np.array(starts[first:last])[row] + within, own[row] + within
+                key = Windows(data).of_length(LENGTH)[at]
                 order, repeats = _later(start, doc, key)
                 again, once = order[repeats], order[~repeats]
-                yield _dealt(key[once], {"gram": key[once], "doc": doc[once], "start": start[once]}, n_shards, spans=merged(doc[again], start[again], start[again] + LENGTH))
+                spans = merged(doc[again], start[again], start[again] + LENGTH)
+                yield dealt((key[once] >> np.uint64(1)), doc[once], start[once], [data[i : i + LENGTH].tobytes() for i in at[once]], spans)
     return find
 
 
+def _starts(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Row and number within the row, for ``counts`` starts in each row."""
+    row = np.repeat(np.arange(len(counts)), counts)
+    return row, np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
+
+
+def earlier_matches(data: np.ndarray, at: np.ndarray, doc: np.ndarray, start: np.ndarray) -> np.ndarray:
+    """Which of the suffixes of ``data`` from ``at`` on share ``LENGTH`` bytes with one of a smaller position (``doc``, ``start``).
+
+    Suffixes are put in the order of their bytes, equal beginnings by position. Then the previous smaller
+    position that shares a beginning with a suffix is its neighbour, and no next one is smaller.
+    """
+    key = Windows(data).of_length(LENGTH)[at]
+    found = np.sort(key)
+    kept = np.flatnonzero(np.isin(key, found[1:][found[1:] == found[:-1]]))  # all others are alone with their beginning
+    at, doc, start = at[kept], doc[kept], start[kept]
+    eight = np.lib.stride_tricks.sliding_window_view(data, 8)
+    words = [np.ascontiguousarray(eight[at + i]).view(">u8").ravel().astype(np.uint64) for i in [*range(0, LENGTH - 8, 8), LENGTH - 8]]
+    order = np.lexsort((start, doc, *words[::-1]))
+    same = np.ones(max(len(order) - 1, 0), bool)
+    for word in words:
+        word = word[order]
+        same &= word[1:] == word[:-1]
+    return kept[order[1:][same]]
+
+
 def _match(rows: pd.DataFrame) -> pd.DataFrame:
-    """Spans of the suffixes that have a smaller position in their run of equal beginnings."""
-    blobs = [_unpack(b, ("gram", "doc", "start")) for b in rows["entries"]]
-    key, doc, start = (np.concatenate([b[k] for b in blobs]) for k in ("gram", "doc", "start"))
-    order, repeats = _later(start, doc, key)
-    again = order[repeats]
+    """One shard: spans of the suffixes with an earlier match."""
+    columns, texts = [], []
+    for blob in rows["entries"]:
+        n, size = np.frombuffer(blob, np.int64, 2).tolist()
+        blob = pa.decompress(blob[16:], size, "zstd", asbytes=True)
+        end = n * sum(np.dtype(ENTRY[k]).itemsize for k in ("doc", "start", "n"))
+        columns.append(_unpack(blob[:end], ("doc", "start", "n")))
+        texts.append(blob[end:])
+    doc, start, n = (np.concatenate([c[k] for c in columns]) for k in ("doc", "start", "n"))
+    row, within = _starts(n.astype(np.int64))
+    first = np.cumsum(n + np.int64(LENGTH - 1)) - n - (LENGTH - 1)
+    doc, start = doc[row], start[row] + within
+    again = earlier_matches(np.frombuffer(b"".join(texts), np.uint8), first[row] + within, doc, start)
     return merged(doc[again], start[again], start[again] + LENGTH)
 
 
@@ -217,16 +283,18 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     scanned = docs.mapInArrow(_scan(size // SHARD_BYTES + 1), DEALT)
     scanned = write_table(scanned, new_table_path(spark, "text_regions"))
-    settled = scanned.where("shard >= 0").select("shard", "entries").groupBy("shard").applyInPandas(_settle, "doc_id long, start int, end int, edge boolean")
+    settled = scanned.where("shard >= 0").select("shard", "entries").groupBy("shard").applyInPandas(_settle, "doc_id long, start int, end int, gram long")
     settled = write_table(settled, new_table_path(spark, "repeated_regions"))
 
     place = ["doc_id", "start", "end"]
-    edges = scanned.where(F.col("shard") == EDGE).select(place).union(settled.where("edge").select(place))
-    n_suffixes = edges.agg(F.sum(F.col("end") - F.col("start") - LENGTH + 1)).first()[0] or 0
-    edges = edges.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("edges"))
+    edges = scanned.where(F.col("shard") == EDGE).select(*place, "gram").union(settled.where("gram >= 0 AND end > 0"))
+    edges = edges.join(settled.where("end = 0").select("gram", F.lit(True).alias("crowded")), "gram", "left")
+    n_bytes = F.expr(f"IF(crowded, (end - start - {LENGTH - 1}) * {LENGTH}, end - start)")
+    edges = edges.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end", "gram", "crowded")).alias("edges"), F.sum(n_bytes).alias("n_bytes"))
     edges = write_table(edges, new_table_path(spark, "text_edges"))
-    suffixes = docs.where(may_hold(edges)).join(edges, "doc_id").select("doc_id", "text", "edges").mapInArrow(_suffixes(n_suffixes // SHARD_SUFFIXES + 1), DEALT)
-    suffixes = write_table(suffixes, new_table_path(spark, "edge_suffixes"))
+    n_shards = (edges.agg(F.sum("n_bytes")).first()[0] or 0) // SHARD_EDGE_BYTES + 1
+    suffixes = docs.where(may_hold(edges)).join(edges, "doc_id").select("doc_id", "text", "edges").mapInArrow(_edge_texts(n_shards), DEALT)
+    suffixes = write_table(suffixes, new_table_path(spark, "edge_texts"))
     matched = suffixes.where("shard >= 0").select("shard", "entries").groupBy("shard").applyInPandas(_match, "doc_id long, start int, end int")
     matched = write_table(matched, new_table_path(spark, "repeated_edges"))
 
@@ -247,7 +315,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         return pa.StructArray.from_arrays([pa.array(kept, pa.binary()), *[pa.array(c, pa.int64()) for c in (sizes, removed, numbers)]], ["kept", "n_bytes", "n_removed", "n_spans"])
 
     found = [t.where(F.col("shard") == SPAN).select(place) for t in (scanned, suffixes)]
-    spans = found[0].union(found[1]).union(settled.where("NOT edge").select(place)).union(matched)
+    spans = found[0].union(found[1]).union(settled.where("gram < 0").select(place)).union(matched)
     spans = spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
     spans = write_table(spans, new_table_path(spark, "repeated_spans"))
     # Only texts with repeats are moved to their spans; all others stay where they lie.

@@ -128,11 +128,15 @@ def without_repeats(texts):
     return want
 
 
-def test_repeated_passages(docs, texts):
+@pytest.mark.parametrize("crowd", [1 << 16, 1])
+def test_repeated_passages(docs, texts, monkeypatch, crowd):
+    monkeypatch.setattr(repeated_passages, "CROWD", crowd)
     assert {r.doc_id: (bytes(r.kept), r.n_spans) for r in repeated_passages.remove_repeats(docs).collect()} == without_repeats(texts)
 
 
-def test_short_footer_in_many_surroundings(spark):
+@pytest.mark.parametrize("crowd", [1 << 16, 20])
+def test_short_footer_in_many_surroundings(spark, monkeypatch, crowd):
+    monkeypatch.setattr(repeated_passages, "CROWD", crowd)
     draw, footer = np.random.default_rng(4), prose(50, 12)
     shared = [prose(60 + i, 40) for i in range(4)]
     texts = {i: prose(300 + i, 30) + footer + (shared[i % 4][draw.integers(0, 60) :] if i % 3 else prose(900 + i, 30)) for i in range(120)}
@@ -144,6 +148,10 @@ def test_short_footer_in_many_surroundings(spark):
     assert found == without_repeats(texts) and sum(n for _, n in found.values()) > 50
 
 
+def test_repeats_in_an_empty_table(empty):
+    assert repeated_passages.remove_repeats(empty).count() == 0
+
+
 def test_every_source_stays_within_a_block_of_its_share(spark, empty):
     rows = spark.range(6000).selectExpr("id AS doc_id", "CASE WHEN id % 3 = 0 THEN 'a' WHEN id % 3 = 1 THEN 'b' END AS source")
     got = source_mixing.mix(rows, {"a": 6.0, "": 3.0}, block_rows=10).select("doc_id", "component", "slot", "block_row").collect()
