@@ -36,6 +36,7 @@ LENGTH = 100
 GRAM = 28
 SHARD_BYTES = 16 << 20
 SHARD_EDGE_BYTES = 4 << 20
+ORDERED_PARTS = 8
 CROWD = 1 << 16
 # Rows with a shard hold packed entries; the others hold one place each, edges also their gram.
 DEALT = "shard int, entries binary, doc_id long, start int, end int, gram long"
@@ -234,10 +235,6 @@ def earlier_matches(data: np.ndarray, at: np.ndarray, doc: np.ndarray, start: np
     Suffixes are put in the order of their bytes, equal beginnings by position. Then the previous smaller
     position that shares a beginning with a suffix is its neighbour, and no next one is smaller.
     """
-    key = Windows(data).of_length(LENGTH)[at]
-    found = np.sort(key)
-    kept = np.flatnonzero(np.isin(key, found[1:][found[1:] == found[:-1]]))  # all others are alone with their beginning
-    at, doc, start = at[kept], doc[kept], start[kept]
     eight = np.lib.stride_tricks.sliding_window_view(data, 8)
     words = [np.ascontiguousarray(eight[at + i]).view(">u8").ravel().astype(np.uint64) for i in [*range(0, LENGTH - 8, 8), LENGTH - 8]]
     order = np.lexsort((start, doc, *words[::-1]))
@@ -245,7 +242,7 @@ def earlier_matches(data: np.ndarray, at: np.ndarray, doc: np.ndarray, start: np
     for word in words:
         word = word[order]
         same &= word[1:] == word[:-1]
-    return kept[order[1:][same]]
+    return order[1:][same]
 
 
 def _match(rows: pd.DataFrame) -> pd.DataFrame:
@@ -258,11 +255,23 @@ def _match(rows: pd.DataFrame) -> pd.DataFrame:
         columns.append(_unpack(blob[:end], ("doc", "start", "n")))
         texts.append(blob[end:])
     doc, start, n = (np.concatenate([c[k] for c in columns]) for k in ("doc", "start", "n"))
+    data = utf8_binary(texts)[0]
+    offsets = np.cumsum(np.append(0, n + np.int64(LENGTH - 1)))
+    keys = []
+    for first, last in parts(offsets):
+        row, within = _starts(n[first:last].astype(np.int64))
+        keys.append(Windows(data[offsets[first] : offsets[last]]).of_length(LENGTH)[offsets[first:last][row] - offsets[first] + within])
+    key = np.concatenate(keys)
     row, within = _starts(n.astype(np.int64))
-    first = np.cumsum(n + np.int64(LENGTH - 1)) - n - (LENGTH - 1)
-    doc, start = doc[row], start[row] + within
-    again = earlier_matches(np.frombuffer(b"".join(texts), np.uint8), first[row] + within, doc, start)
-    return merged(doc[again], start[again], start[again] + LENGTH)
+    again = []
+    for part in range(ORDERED_PARTS):  # equal beginnings are in the same part
+        own = np.flatnonzero(key % np.uint64(ORDERED_PARTS) == part)
+        found = np.sort(key[own])
+        own = own[np.isin(key[own], found[1:][found[1:] == found[:-1]])]  # all others are alone with their beginning
+        again.append(own[earlier_matches(data, offsets[row[own]] + within[own], doc[row[own]], start[row[own]] + within[own])])
+    again = np.concatenate(again)
+    doc, start = doc[row[again]], start[row[again]] + within[again]
+    return merged(doc, start, start + LENGTH)
 
 
 def utf8_binary(values: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
