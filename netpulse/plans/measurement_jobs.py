@@ -18,6 +18,8 @@ from netpulse.operators import (
     cleaning,
     diagnostics,
     features,
+    incidents,
+    intervals,
     outliers,
     reports,
     scaling,
@@ -385,3 +387,18 @@ def series_forecast_accuracy_trend(spark: SparkSession, base: str) -> DataFrame:
 def missed_test_gaps(spark: SparkSession, base: str) -> DataFrame:
     """Periods in which a probe missed its regular test slots."""
     return trends.missed_test_gaps(_kept(spark, base))
+
+
+def forecast_intervals(spark: SparkSession, base: str) -> DataFrame:
+    """A 90 percent range around each stored future forecast, and the tests since that fell inside."""
+    return intervals.forecast_intervals(table(spark, base, "stored_forecasts"), _kept(spark, base))
+
+
+def crowding_effect(spark: SparkSession, base: str) -> DataFrame:
+    """Change of every series metric with each further person present, apart from the time of day."""
+    return diagnostics.crowding_effect(stages.treated(spark, base), _kept(spark, base))
+
+
+def provider_incidents(spark: SparkSession, base: str) -> DataFrame:
+    """Alerts of all sites of an internet provider, joined into incidents."""
+    return incidents.provider_incidents(probe_health_alerts(spark, base), _kept(spark, base), table(spark, base, "qos_sites"))
