@@ -37,6 +37,8 @@ GRAM = 28
 SHARD_BYTES = 16 << 20
 SHARD_EDGE_BYTES = 4 << 20
 ORDERED_PARTS = 8
+# Texts hashed at a time, which takes about 80 times their size.
+HASHED_BYTES = 1 << 18
 CROWD = 1 << 16
 # Rows with a shard hold packed entries; the others hold one place each, edges also their gram.
 DEALT = "shard int, entries binary, doc_id long, start int, end int, gram long"
@@ -137,27 +139,34 @@ def _scan(n_shards: int):
         for batch in batches:
             data, offsets = utf8(batch.column("text"))
             ids, found = batch.column("doc_id").to_numpy(zero_copy_only=False), []
-            for first, last in parts(offsets):
+            for first, last in parts(offsets, HASHED_BYTES):
                 own = offsets[first : last + 1] - offsets[first]
                 gram, region, at, n = regions(data[offsets[first] : offsets[last]], own)
                 row = np.searchsorted(own, at, "right") - 1
-                found.append((gram, region, ids[first + row], at - own[row], n))
+                found.append((gram, region, ids[first + row], (at - own[row]).astype(np.int32), n.astype(np.uint8)))
             if not found:
                 continue
             gram, region, doc, start, n = map(np.concatenate, zip(*found))
+            found.clear()
             gram = (gram >> HALF) % np.uint64(n_shards) << HALF | gram & LOW_HALF
             order, repeats = _later(start, doc, region)
             again, once = order[repeats], order[~repeats]
-            spans = merged(doc[again], start[again], start[again] + n[again] - 1 + LENGTH)
+            spans = merged(doc[again], start[again], start[again] + n[again].astype(np.int32) - 1 + LENGTH)
+            del order, repeats, again
             once = once[np.argsort(gram[once], kind="stable")]
             shared, before = _shared(gram[once])
             edges, heads = once[shared], np.flatnonzero(~before)
             sent, many = once[heads], shared[heads]
-            columns = {"gram": gram[sent] & LOW_HALF, "region": region[sent], "doc": doc[sent]}
-            columns |= {"start": np.where(many, np.diff(np.append(heads, len(once))), start[sent]), "n": np.where(many, 0, n[sent])}
+            starts = start[sent]
+            starts[many] = np.diff(np.append(heads, len(once)))[many]
+            starting = np.where(many, np.uint8(0), n[sent])
+
+            def pack(at):
+                own = sent[at]
+                return _pack({"gram": gram[own] & LOW_HALF, "region": region[own], "doc": doc[own], "start": starts[at], "n": starting[at]})
             shard = (gram[sent] >> HALF).astype(np.int64)
             order = np.lexsort((start[sent], doc[sent], shard))
-            yield _dealt(shard, order, lambda at: _pack({k: c[at] for k, c in columns.items()}), spans=spans, edges=_places(doc[edges], start[edges], n[edges], gram[edges]))
+            yield _dealt(shard, order, pack, spans=spans, edges=_places(doc[edges], start[edges], n[edges], gram[edges]))
     return scan
 
 
@@ -211,7 +220,7 @@ def _edge_texts(n_shards: int):
                 continue
             _, doc_ids, starts, pieces = zip(*crowded)
             all_bytes, offsets = utf8_binary(pieces)
-            for first, last in parts(offsets):
+            for first, last in parts(offsets, HASHED_BYTES):
                 data, own = all_bytes[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first]
                 row, within = _starts(np.diff(own) - LENGTH + 1)
                 doc, start, at = np.array(doc_ids[first:last])[row], np.array(starts[first:last])[row] + within, own[row] + within
@@ -258,7 +267,7 @@ def _match(rows: pd.DataFrame) -> pd.DataFrame:
     data = utf8_binary(texts)[0]
     offsets = np.cumsum(np.append(0, n + np.int64(LENGTH - 1)))
     keys = []
-    for first, last in parts(offsets):
+    for first, last in parts(offsets, HASHED_BYTES):
         row, within = _starts(n[first:last].astype(np.int64))
         keys.append(Windows(data[offsets[first] : offsets[last]]).of_length(LENGTH)[offsets[first:last][row] - offsets[first] + within])
     key = np.concatenate(keys)
