@@ -29,6 +29,16 @@ def test_every_series_metric_is_forecast_or_has_an_error(spark, base):
     assert fm.where("phase <> 'error' and (score is null or score < 0 or score > 100)").count() == 0
 
 
+def test_many_series_metrics_are_tested_in_one_task(spark):
+    rows = spark.range(1200).selectExpr(
+        "concat('S', id % 40) AS site_code", "'AP-01' AS probe_code", "'upload' AS direction", "'latency' AS metric",
+        "id DIV 40 + 1 AS pos", "true AS is_train", "double(hash(id) % 100) AS scaled", *[f"0D AS {c}" for c in REGRESSORS],
+    )
+    tested = forecasting.run_search(spark, rows, stages=("adf",))
+    assert tested.select(F.spark_partition_id()).distinct().count() == 1
+    assert tested.where("kind = 'adf' AND n = 30").count() == 40
+
+
 def test_selected_model_has_least_aic(spark, base):
     cands = jobs.score_candidates(spark, base)
     best = jobs.select_best_model(spark, base).where("error is null")
