@@ -117,7 +117,8 @@ def drop_metricless_rows(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _kept(spark: SparkSession, base: str) -> DataFrame:
-    return cleaning.drop_metricless_rows(cleaning.indexed_lines(stages.current(spark, base)))
+    lines = stages.spread(spark, base, stages.current(spark, base), SERIES)
+    return cleaning.drop_metricless_rows(cleaning.indexed_lines(lines))
 
 
 def interpolate_gaps(spark: SparkSession, base: str) -> DataFrame:

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from netpulse.columns import SLOT_HOURS
+from netpulse.columns import METRIC_KEYS, SERIES, SLOT_HOURS
 from netpulse.operators import baseline, cleaning, features, outliers, scaling, targets
 from netpulse.sources import ingest, measurements
 from netpulse.session import new_table_path
@@ -34,6 +34,26 @@ def input_marks(spark: SparkSession, base: str, names=("qos_readings", "qos_file
     return tuple(marks)
 
 
+# Bytes of input tables whose rows one task can hold in windows.
+TASK_BYTES = 2 << 20
+
+
+def input_size(spark: SparkSession, base: str, names: Sequence[str] = ("qos_readings", "workbook_cells")) -> int:
+    """Bytes of input tables as they are stored."""
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    paths = [jvm.org.apache.hadoop.fs.Path(f"{base.rstrip('/')}/{name}.parquet") for name in names]
+    return sum(p.getFileSystem(conf).getContentSummary(p).getLength() for p in paths)
+
+
+def spread(spark: SparkSession, base: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``rows`` dealt by ``keys`` to more tasks than the session's number, if the input tables need them.
+
+    Windows by the same keys then reuse this layout, so a task's share doesn't grow with the input.
+    """
+    n = input_size(spark, base) // TASK_BYTES
+    return rows.repartition(n, *keys) if n > int(spark.conf.get("spark.sql.shuffle.partitions")) else rows
+
+
 def materialized(spark: SparkSession, base: str, name: str, build) -> DataFrame:
     """``build()`` written once per application and unchanged input, then read back.
 
@@ -64,13 +84,16 @@ def clean(spark: SparkSession, base: str) -> DataFrame:
     split = split_series(spark)
     return materialized(
         spark, base, f"clean_series{'_split' if split else ''}",
-        lambda: cleaning.clean_measurements(current(spark, base), split_series=split),
+        lambda: cleaning.clean_measurements(
+            current(spark, base) if split else spread(spark, base, current(spark, base), SERIES), split_series=split
+        ),
     )
 
 
 def target_rows(spark: SparkSession, base: str) -> DataFrame:
     """Long-form target rows of the clean series (with ``hour``)."""
-    return targets.select_targets(clean(spark, base))
+    rows = targets.select_targets(clean(spark, base))
+    return rows if split_series(spark) else spread(spark, base, rows, METRIC_KEYS)
 
 
 def treated(spark: SparkSession, base: str) -> DataFrame:

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from netpulse.plans import forecasting
+from netpulse.plans import forecasting, stages
 from netpulse.plans import measurement_jobs as jobs
 
 
@@ -25,6 +25,15 @@ def test_windows_are_partitioned(spark, data_dir):
             assert "windowspecdefinition(site_code" in line or "windowspecdefinition(_part" in line
 
 
+def test_large_inputs_get_more_tasks(spark, data_dir, monkeypatch):
+    base = os.path.join(data_dir, "sf0.001")
+    assert stages.target_rows(spark, base).rdd.getNumPartitions() <= 8
+    monkeypatch.setattr(stages, "TASK_BYTES", stages.input_size(spark, base) // 20)
+    rows = jobs.scale_target(spark, base)
+    assert "REPARTITION_BY_NUM" in _plan(rows)
+    assert rows.rdd.getNumPartitions() >= 20
+
+
 def test_one_series_shuffle_from_clean_rows_to_model_rows(spark, data_dir):
     from netpulse.operators import cleaning
     from netpulse.sources import ingest
