@@ -39,6 +39,8 @@ SHARD_EDGE_BYTES = 4 << 20
 ORDERED_PARTS = 8
 # Texts hashed at a time, which takes about 80 times their size.
 HASHED_BYTES = 1 << 18
+# Texts whose edges are cut out at a time; several copies of these are held.
+CUT_BYTES = 4 << 20
 CROWD = 1 << 16
 # Rows with a shard hold packed entries; the others hold one place each, edges also their gram.
 DEALT = "shard int, entries binary, doc_id long, start int, end int, gram long"
@@ -206,8 +208,13 @@ def _edge_texts(n_shards: int):
             return np.array([len(at), len(blob)], np.int64).tobytes() + pa.compress(blob, "zstd", asbytes=True)
         return _dealt(shard, np.lexsort((start, doc, key, shard)), pack, spans=spans)
 
-    def find(batches):
+    def smaller(batches):
         for batch in batches:
+            for first, last in parts(utf8(batch.column("text"))[1], CUT_BYTES):
+                yield batch.slice(first, last - first)
+
+    def find(batches):
+        for batch in smaller(batches):
             docs, texts, wanted = (batch.column(c) for c in ("doc_id", "text", "edges"))
             rows, crowded = [], []
             for doc, text, places in zip(docs.to_pylist(), texts, wanted):
