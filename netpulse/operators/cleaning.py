@@ -179,9 +179,20 @@ def calendar_features(df: DataFrame) -> DataFrame:
     return df.withColumn("hour", F.hour("ts")).withColumn("dow", F.weekday("ts") + 1)
 
 
+def parsed_lines(current: DataFrame) -> DataFrame:
+    """Current lines through drop_blank_rows, tidy_columns and coerce_numeric, each line by itself."""
+    return coerce_numeric(tidy_columns(drop_blank_rows(current)))
+
+
 def indexed_lines(current: DataFrame) -> DataFrame:
     """Current lines through drop_blank_rows, tidy_columns, coerce_numeric and index_by_time."""
-    return index_by_time(coerce_numeric(tidy_columns(drop_blank_rows(current))))
+    return index_by_time(parsed_lines(current))
+
+
+def clean_parsed(parsed: DataFrame) -> DataFrame:
+    """The rest of ``clean_measurements``, from ``parsed_lines``."""
+    kept = drop_metricless_rows(index_by_time(parsed))
+    return calendar_features(fill_gaps(kept).select(*FILLED_COLUMNS)).select(*CLEAN_COLUMNS)
 
 
 def clean_measurements(current: DataFrame, split_series: bool = False) -> DataFrame:
@@ -194,13 +205,11 @@ def clean_measurements(current: DataFrame, split_series: bool = False) -> DataFr
     the result is the same.
     """
     if not split_series:
-        kept = drop_metricless_rows(indexed_lines(current))
-        return calendar_features(fill_gaps(kept).select(*FILLED_COLUMNS)).select(*CLEAN_COLUMNS)
+        return clean_parsed(parsed_lines(current))
     has_metric = F.lit(False)
     for m in METRICS:
         has_metric = has_metric | F.col(m).isNotNull()
-    numeric = coerce_numeric(tidy_columns(drop_blank_rows(current)))
-    rows = numeric.where(F.col("ts").isNotNull() & has_metric).select(
+    rows = parsed_lines(current).where(F.col("ts").isNotNull() & has_metric).select(
         *SERIES, "ts", "file_id", "source_row", *FILLED
     )
     staged = ordering.chunked_positions_and_neighbours(rows, SERIES, ["ts", "file_id", "source_row"], FILLED)
