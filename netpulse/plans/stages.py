@@ -45,13 +45,20 @@ def input_size(spark: SparkSession, base: str, names: Sequence[str] = ("qos_read
     return sum(p.getFileSystem(conf).getContentSummary(p).getLength() for p in paths)
 
 
+def tasks_needed(spark: SparkSession, base: str) -> int | None:
+    """Tasks for windows over the input tables' rows, or None if no more are needed than run at once."""
+    n = input_size(spark, base) // TASK_BYTES
+    return n if n > spark.sparkContext.defaultParallelism else None
+
+
 def spread(spark: SparkSession, base: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``rows`` dealt by ``keys`` to more tasks than the session's number, if the input tables need them.
+    """``rows`` dealt by ``keys`` to as many tasks as the input tables need, if that is more than run at once.
 
-    Windows by the same keys then reuse this layout, so a task's share doesn't grow with the input.
+    Windows by the same keys then reuse this layout, so a task's share doesn't grow with the input. Without it,
+    adaptive execution would join shuffled parts until there are about as many as run at once.
     """
-    n = input_size(spark, base) // TASK_BYTES
-    return rows.repartition(n, *keys) if n > int(spark.conf.get("spark.sql.shuffle.partitions")) else rows
+    n = tasks_needed(spark, base)
+    return rows.repartition(n, *keys) if n else rows
 
 
 def materialized(spark: SparkSession, base: str, name: str, build) -> DataFrame:

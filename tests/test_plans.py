@@ -34,6 +34,13 @@ def test_large_inputs_get_more_tasks(spark, data_dir, monkeypatch):
     assert rows.rdd.getNumPartitions() >= 20
 
 
+def test_tasks_follow_the_input_below_the_number_of_shuffle_parts(spark, data_dir, monkeypatch):
+    base = os.path.join(data_dir, "sf0.001")
+    monkeypatch.setattr(stages, "TASK_BYTES", stages.input_size(spark, base) // 6)  # between 4 cores and 8 parts
+    rows = stages.clean(spark, base)
+    assert stages.spread(spark, base, rows, ["site_code"]).rdd.getNumPartitions() in (6, 7)
+
+
 def test_one_series_shuffle_from_clean_rows_to_model_rows(spark, data_dir):
     from netpulse.operators import cleaning
     from netpulse.sources import ingest
