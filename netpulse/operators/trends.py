@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from netpulse.columns import METRIC_KEYS, SERIES
 from netpulse.functions.stats import steady_avg
 from netpulse.operators.scoring import score_pairs
+from netpulse.session import new_table_path, write_table
 
 
 def accuracy_trend(forecasts: DataFrame) -> DataFrame:
@@ -25,15 +26,18 @@ def accuracy_trend(forecasts: DataFrame) -> DataFrame:
     return sites.withColumn("previous_score", F.lag("mean_score").over(Window.partitionBy("site_code").orderBy("month")))
 
 
-def missed_test_gaps(rows: DataFrame) -> DataFrame:
+def missed_test_gaps(rows: DataFrame, tasks: int | None = None) -> DataFrame:
     """Runs of regular test slots that a series missed, between its first and its last test.
 
     A slot is a date and clock hour. A weekday and hour are regular for a series if it was tested then in at
     least half of the ISO weeks in which it has any test. A gap ends at the next regular slot that was
-    tested; tests at other times don't end it. Weeks without any file count as missed.
+    tested; tests at other times don't end it. Weeks without any file count as missed. Tested slots are
+    written first, as several steps read them, so ``rows`` are read once. ``tasks`` deals the series to so many
+    tasks; slots take so few bytes that adaptive execution would put too many into one.
     """
     slots = rows.select(*SERIES, F.date_trunc("hour", "ts").cast("timestamp_ntz").alias("slot")).distinct()
     slots = slots.withColumn("week", F.date_trunc("week", "slot").cast("timestamp_ntz"))
+    slots = write_table(slots, new_table_path(rows.sparkSession, "tested_slots"))
     spans = slots.groupBy(*SERIES).agg(F.countDistinct("week").alias("weeks"), F.min("slot").alias("first"), F.max("slot").alias("last"))
     # A weekday and hour are told by their distance from the start of the week.
     offset = F.timestamp_diff("HOUR", F.col("week"), F.col("slot")).cast("int")
@@ -44,6 +48,7 @@ def missed_test_gaps(rows: DataFrame) -> DataFrame:
     expected = regular.select(*SERIES, "offset", "first", "last", weeks.alias("week")).withColumn("slot", F.timestamp_add("HOUR", F.col("offset"), F.col("week")))
     expected = expected.where("slot BETWEEN first AND last").select(*SERIES, "slot")
     tested = expected.join(slots.select(*SERIES, "slot", F.lit(1).alias("tested")), [*SERIES, "slot"], "left")
+    tested = tested.repartition(tasks, *SERIES) if tasks else tested
     before = F.count("tested").over(Window.partitionBy(*SERIES).orderBy("slot"))
     return tested.withColumn("gap", before).where("tested IS NULL").groupBy(*SERIES, "gap").agg(
         F.min("slot").alias("first_missed"), F.max("slot").alias("last_missed"), F.count("*").alias("missed_slots")

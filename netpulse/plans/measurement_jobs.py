@@ -117,8 +117,8 @@ def drop_metricless_rows(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _kept(spark: SparkSession, base: str) -> DataFrame:
-    lines = stages.spread(spark, base, stages.current(spark, base), SERIES)
-    return cleaning.drop_metricless_rows(cleaning.indexed_lines(lines))
+    lines = stages.spread(spark, base, stages.parsed(spark, base), SERIES)
+    return cleaning.drop_metricless_rows(cleaning.index_by_time(lines))
 
 
 def interpolate_gaps(spark: SparkSession, base: str) -> DataFrame:
@@ -387,7 +387,7 @@ def series_forecast_accuracy_trend(spark: SparkSession, base: str) -> DataFrame:
 
 def missed_test_gaps(spark: SparkSession, base: str) -> DataFrame:
     """Periods in which a probe missed its regular test slots."""
-    return trends.missed_test_gaps(_kept(spark, base))
+    return trends.missed_test_gaps(_kept(spark, base), stages.tasks_needed(spark, base))
 
 
 def forecast_intervals(spark: SparkSession, base: str) -> DataFrame:

@@ -81,6 +81,14 @@ def current(spark: SparkSession, base: str) -> DataFrame:
     return materialized(spark, base, "current_lines", lambda: ingest.current_lines(raw(spark, base)))
 
 
+def parsed(spark: SparkSession, base: str) -> DataFrame:
+    """Current lines with their time and numbers parsed (written once per application and input).
+
+    Filters on parsed values would otherwise parse every line again, as would each further use of the lines.
+    """
+    return materialized(spark, base, "parsed_lines", lambda: cleaning.parsed_lines(current(spark, base)))
+
+
 def split_series(spark: SparkSession) -> bool:
     """Whether ``netpulse.clean.splitSeries`` is ``true``: one series holds a large share of all rows."""
     return spark.conf.get("netpulse.clean.splitSeries", "false").lower() == "true"
@@ -91,9 +99,9 @@ def clean(spark: SparkSession, base: str) -> DataFrame:
     split = split_series(spark)
     return materialized(
         spark, base, f"clean_series{'_split' if split else ''}",
-        lambda: cleaning.clean_measurements(
-            current(spark, base) if split else spread(spark, base, current(spark, base), SERIES), split_series=split
-        ),
+        lambda: cleaning.clean_measurements(current(spark, base), split_series=True)
+        if split
+        else cleaning.clean_parsed(spread(spark, base, parsed(spark, base), SERIES)),
     )
 
 

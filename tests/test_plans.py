@@ -41,6 +41,11 @@ def test_tasks_follow_the_input_below_the_number_of_shuffle_parts(spark, data_di
     assert stages.spread(spark, base, rows, ["site_code"]).rdd.getNumPartitions() in (6, 7)
 
 
+def test_lines_are_parsed_once(spark, data_dir):
+    kept = jobs.index_by_time(spark, os.path.join(data_dir, "sf0.001")), jobs._kept(spark, os.path.join(data_dir, "sf0.001"))
+    assert "split(" in _plan(kept[0]) and "split(" not in _plan(kept[1])
+
+
 def test_one_series_shuffle_from_clean_rows_to_model_rows(spark, data_dir):
     from netpulse.operators import cleaning
     from netpulse.sources import ingest

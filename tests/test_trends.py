@@ -83,6 +83,11 @@ def test_missed_test_gaps(spark, data_dir, scale):
     assert want and sorted(map(tuple, jobs.missed_test_gaps(spark, base).collect())) == want
 
 
+def test_missed_test_gaps_read_their_rows_once(spark, data_dir):
+    files = jobs.missed_test_gaps(spark, os.path.join(data_dir, "sf0.001")).inputFiles()
+    assert files and all("tested_slots" in f for f in files)
+
+
 def test_empty_tables(spark, data_dir):
     base = os.path.join(data_dir, "odd")
     assert trends.accuracy_trend(spark.read.parquet(f"{base}/stored_forecasts.parquet").where("false")).count() == 0
