@@ -364,9 +364,10 @@ def forecast_table(spark: SparkSession, base: str) -> DataFrame:
 
 
 def history_with_forecast(spark: SparkSession, base: str) -> DataFrame:
-    t = stages.target_rows(spark, base)
-    fut = baseline.future_naive(t, stages.grid(spark, base), column="value")
-    return reports.history_with_forecast(targets.recent_history(t), fut)
+    """Recent history and its seasonal-naive forecast, which repeats the last three values, on one time axis."""
+    recent = write_table(targets.recent_history(stages.target_rows(spark, base)), new_table_path(spark, "recent_history"))
+    fut = baseline.future_naive(recent.where("rank <= 3"), stages.grid(spark, base), season=3, column="value")
+    return reports.history_with_forecast(recent, fut)
 
 
 def plan_attainment(spark: SparkSession, base: str) -> DataFrame:

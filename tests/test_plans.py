@@ -46,6 +46,12 @@ def test_lines_are_parsed_once(spark, data_dir):
     assert "split(" in _plan(kept[0]) and "split(" not in _plan(kept[1])
 
 
+def test_history_with_forecast_shuffles_the_history_once(spark, data_dir):
+    files = jobs.history_with_forecast(spark, os.path.join(data_dir, "sf0.001")).inputFiles()
+    values = [f for f in files if "clean_series" not in f]
+    assert values and all("recent_history" in f for f in values)
+
+
 def test_one_series_shuffle_from_clean_rows_to_model_rows(spark, data_dir):
     from netpulse.operators import cleaning
     from netpulse.sources import ingest
