@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
@@ -61,6 +62,28 @@ def spread(spark: SparkSession, base: str, rows: DataFrame, keys: Sequence[str])
     return rows.repartition(n, *keys) if n else rows
 
 
+@contextmanager
+def even_tasks(spark: SparkSession, base: str) -> Iterator[None]:
+    """Settings for jobs run inside: tasks read and shuffle equal small shares, however large the input tables are.
+
+    By default a task's share grows with the input up to 128 MB of compressed rows, which a sort holds unpacked.
+    """
+    partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), input_size(spark, base) // TASK_BYTES)
+    wanted = {
+        "spark.sql.files.maxPartitionBytes": f"{4 * TASK_BYTES}b",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": f"{4 * TASK_BYTES}b",
+        "spark.sql.shuffle.partitions": str(partitions),
+    }
+    before = {name: spark.conf.get(name) for name in wanted}
+    try:
+        for name, value in wanted.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def materialized(spark: SparkSession, base: str, name: str, build) -> DataFrame:
     """``build()`` written once per application and unchanged input, then read back.
 
@@ -71,7 +94,8 @@ def materialized(spark: SparkSession, base: str, name: str, build) -> DataFrame:
     path = _WRITTEN.get(key)
     if path is None:
         path = new_table_path(spark, name)
-        build().write.mode("overwrite").parquet(path)
+        with even_tasks(spark, base):
+            build().write.mode("overwrite").parquet(path)
         _WRITTEN[key] = path
     return spark.read.parquet(path)
 

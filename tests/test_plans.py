@@ -6,6 +6,7 @@ import pytest
 
 from netpulse.plans import forecasting, stages
 from netpulse.plans import measurement_jobs as jobs
+from netpulse.sources.tables import table
 
 
 def _plan(df):
@@ -41,6 +42,23 @@ def test_tasks_follow_the_input_below_the_number_of_shuffle_parts(spark, data_di
     assert stages.spread(spark, base, rows, ["site_code"]).rdd.getNumPartitions() in (6, 7)
 
 
+def test_written_tables_of_large_inputs_are_shuffled_in_small_shares(spark, tmp_path, monkeypatch):
+    base = str(tmp_path)
+    for name in ("qos_readings", "qos_files", "workbook_cells"):
+        spark.range(60_000).selectExpr("id", "uuid() AS line").write.parquet(f"{base}/{name}.parquet")
+    monkeypatch.setattr(stages, "TASK_BYTES", stages.input_size(spark, base) // 80)
+    least = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+    spark.conf.set(least, "1b")  # else shares of such small tables are joined
+    before = dict(spark.conf.getAll)
+    try:
+        lines = stages.materialized(spark, base, "lines", lambda: table(spark, base, "qos_readings").dropDuplicates(["id"]))
+        assert {k: spark.conf.get(k) for k in before} == before
+    finally:
+        spark.conf.unset(least)
+    assert len(lines.inputFiles()) > 8  # the number of shuffle parts in these tests
+    assert lines.count() == 60_000
+
+
 def test_lines_are_parsed_once(spark, data_dir):
     kept = jobs.index_by_time(spark, os.path.join(data_dir, "sf0.001")), jobs._kept(spark, os.path.join(data_dir, "sf0.001"))
     assert "split(" in _plan(kept[0]) and "split(" not in _plan(kept[1])
